@@ -245,11 +245,19 @@ def _shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the shared documents table, each document scored as of its arrival."""
-    outs = _run_scoring(spark, _shared_documents(spark, tables_dir), "documents_tf_idf")
-    return spark.read.parquet(outs.scores)
+    run = new_run_dir(spark, "documents_tf_idf")
+    with JobCache() as cache:
+        valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
+        scored = sc.score_texts(valid, cache=cache)
+        scored.rows.select("seq", "key", "term", "tf_idf").write.mode("overwrite").parquet(f"{run}/scores")
+    return spark.read.parquet(f"{run}/scores")
 
 
 def documents_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's most important term, as of its arrival, over the shared documents table."""
-    outs = _run_scoring(spark, _shared_documents(spark, tables_dir), "documents_top_terms")
-    return spark.read.parquet(outs.most_important_term)
+    run = new_run_dir(spark, "documents_top_terms")
+    with JobCache() as cache:
+        valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
+        scored = sc.score_texts(valid, cache=cache)
+        tt.most_important_term(scored.rows).write.mode("overwrite").parquet(f"{run}/top-terms")
+    return spark.read.parquet(f"{run}/top-terms")
