@@ -158,10 +158,10 @@ def term_frequency_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first scoring stage's records: (seq, key = term, document, tf, document_count)."""
     run = new_run_dir(spark, "term_frequency_output")
     with JobCache() as cache:
-        counted = cache.keep(tm.counted_terms(_valid(spark, tables_dir)))
-        records = tm.record_list(counted)
+        valid = _valid(spark, tables_dir)
+        records = valid.select("seq", "key")
         ranks = sc.document_ranks(records, single_bucket=bucket_span(records, "seq") <= 1, cache=cache)
-        out = tm.term_frequencies(counted).join(ranks.select("seq", "document_count"), "seq").select(
+        out = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq").select(
             "seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"
         )
         out.write.mode("overwrite").parquet(f"{run}/term-frequencies")

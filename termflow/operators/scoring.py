@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.operators.terms import counted_terms, record_list, term_frequencies
+from termflow.operators.terms import counted_terms, term_frequencies
 from termflow.plans.cache import JobCache, keep
 from termflow.plans.running import DEFAULT_BUCKET_WIDTH, bucket_span, running_count, running_max
 
@@ -80,15 +80,15 @@ def score_texts(
 ) -> Scored:
     """Score valid (seq, key, text) records by TF-IDF as of arrival.
 
-    ``prior`` carries the state of records scored earlier (all with lower seq). With
-    ``cache``, the per-record term counts and the windowed rows are persisted, so the
-    texts are read and tokenized once although several branches use them.
+    ``prior`` carries the state of records scored earlier (all with lower seq). The
+    record list and its ranks come from a projection of ``texts`` without the text, so
+    only the scoring branch tokenizes; pass a persisted ``texts`` when it is costly to
+    recompute. With ``cache``, windowed rows read by two passes are persisted.
     """
-    counted = keep(cache, counted_terms(texts))
-    records = record_list(counted)
+    records = texts.select("seq", "key")
     single = bucket_span(records, "seq", width) <= 1
     ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache, single))
-    freqs = term_frequencies(counted)
+    freqs = term_frequencies(counted_terms(texts))
     stamped = freqs.join(ranks.select("seq", "document_count"), "seq")
     with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache, single)
     rows = tf_idf(with_df).select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")

@@ -21,30 +21,24 @@ def terms_of(texts: DataFrame, text_col: str = "text") -> DataFrame:
 def counted_terms(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """(seq, key, term, term_count, largest) per record and distinct term.
 
-    A text without terms keeps one row with a null term and term_count 0, so that the
-    record list can be read from the same rows. Texts are shuffled once, by seq, before
+    Texts without terms give no rows. Texts are shuffled once, by seq, before
     tokenizing, so tokenizing runs in parallel however the input is split, and
     counting per (seq, key, term) and the record's largest count need no further
     exchange (a text is about as large as its tokens).
     """
     by_record = texts.select("seq", "key", text_col).repartition("seq")
-    tokens = by_record.select("seq", "key", F.explode_outer(extract_terms(text_col)).alias("term"))
-    counts = tokens.groupBy("seq", "key", "term").agg(F.count("term").alias("term_count"))
+    tokens = by_record.select("seq", "key", F.explode(extract_terms(text_col)).alias("term"))
+    counts = tokens.groupBy("seq", "key", "term").agg(F.count(F.lit(1)).alias("term_count"))
     return counts.withColumn("largest", F.max("term_count").over(Window.partitionBy("seq")))
 
 
 def term_counts(counted: DataFrame) -> DataFrame:
     """(seq, key, term, term_count): occurrences of each distinct term of a record."""
-    return counted.filter(F.col("term").isNotNull()).select("seq", "key", "term", "term_count")
+    return counted.select("seq", "key", "term", "term_count")
 
 
 def term_frequencies(counted: DataFrame) -> DataFrame:
     """(seq, key, term, term_count, tf), tf = term_count / the record's largest count."""
-    return counted.filter(F.col("term").isNotNull()).select(
-        "seq", "key", "term", "term_count", (F.col("term_count") / F.col("largest")).alias("tf")
-    )
+    return counted.select("seq", "key", "term", "term_count", (F.col("term_count") / F.col("largest")).alias("tf"))
 
 
-def record_list(counted: DataFrame) -> DataFrame:
-    """(seq, key) once per record, texts without terms included."""
-    return counted.select("seq", "key").distinct()

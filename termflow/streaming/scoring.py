@@ -27,24 +27,24 @@ from termflow.streaming.state import BatchTable, CarriedTotals
 class ScoringState:
     """Totals carried between micro-batches, under one folder."""
 
-    documents: CarriedTotals  # document_count
     frequencies: CarriedTotals  # term -> df
-    best_terms: CarriedTotals  # key -> best struct<tf_idf, term>
+    best_terms: CarriedTotals  # key -> best struct<tf_idf, term>; its deltas are the changelog
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, compact_every: int = 16) -> "ScoringState":
         return cls(
-            CarriedTotals(spark, f"{path}/documents", [], "document_count", "sum", compact_every),
             CarriedTotals(spark, f"{path}/frequencies", ["term"], "df", "sum", compact_every),
             CarriedTotals(spark, f"{path}/best-terms", ["key"], "best", "max", compact_every),
         )
 
 
-def documents_before(state: ScoringState, batch_id: int) -> int:
-    totals = state.documents.before(batch_id)
-    if totals is None:
+def documents_before(counts: BatchTable, batch_id: int) -> int:
+    """The running document count at the end of the batches before ``batch_id``: the
+    last value of the document-count output, which only grows."""
+    earlier = counts.read_between(-1, batch_id)
+    if earlier is None:
         return 0
-    value = totals.collect()[0]["document_count"]
+    value = earlier.agg(F.max("document_count").alias("n")).collect()[0]["n"]
     return int(value or 0)
 
 
@@ -52,8 +52,9 @@ class StreamScorer:
     """The foreachBatch body of the streaming scorer.
 
     Outputs (one partition per batch): ``<out>/scores``, ``<out>/term-frequencies``,
-    ``<out>/document-counts``, ``<out>/most-important-term`` (a changelog of each
-    touched key's new best term) and ``<out>/quarantine``; state under ``state_dir``.
+    ``<out>/document-counts`` and ``<out>/quarantine``. Under ``state_dir``: per-term
+    document frequencies, and the best term of every key touched by a batch, which
+    is also the most-important-term changelog (``changelog``).
     """
 
     def __init__(
@@ -75,7 +76,7 @@ class StreamScorer:
         self.compact_every = compact_every
 
     def tables(self, spark: SparkSession) -> dict[str, BatchTable]:
-        names = ["scores", "term-frequencies", "document-counts", "most-important-term", "quarantine"]
+        names = ["scores", "term-frequencies", "document-counts", "quarantine"]
         return {n: BatchTable(spark, f"{self.out}/{n}") for n in names}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -86,7 +87,7 @@ class StreamScorer:
             prepared = cache.keep(texts_for_scoring(batch, self.as_document, self.offloaded, self.store))
             out["quarantine"].write(prepared.filter(F.col("reason").isNotNull()).select("seq", "topic", "reason"), batch_id)
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
-            prior = sc.Prior(documents_before(state, batch_id), state.frequencies.before(batch_id))
+            prior = sc.Prior(documents_before(out["document-counts"], batch_id), state.frequencies.before(batch_id))
             scored = sc.score_texts(valid, self.width, prior=prior, cache=cache)
             rows = cache.keep(scored.rows)
             out["scores"].write(rows.select("seq", "key", "term", "tf_idf"), batch_id)
@@ -95,19 +96,15 @@ class StreamScorer:
                 batch_id,
             )
             out["document-counts"].write(scored.records.select("seq", "document_count"), batch_id)
-            state.documents.record(valid.agg(F.count(F.lit(1)).alias("document_count")), batch_id)
             state.frequencies.record(rows.groupBy("term").agg(F.count(F.lit(1)).alias("df")), batch_id)
             batch_best = rows.groupBy("key").agg(tt.best().alias("best"))
             earlier = state.best_terms.before(batch_id)
             if earlier is not None:
-                merged = batch_best.join(earlier.withColumnRenamed("best", "_prev"), "key", "left").select(
+                batch_best = batch_best.join(earlier.withColumnRenamed("best", "_prev"), "key", "left").select(
                     "key", F.greatest("best", "_prev").alias("best")
                 )
-            else:
-                merged = batch_best
-            merged = cache.keep(merged)
-            out["most-important-term"].write(merged.select("key", "best.term", "best.tf_idf"), batch_id)
-            state.best_terms.record(merged, batch_id)
+            # The per-batch deltas of the best terms are the most-important-term changelog.
+            state.best_terms.record(batch_best, batch_id)
 
 
 def start_scoring(
@@ -128,10 +125,15 @@ def final_scores(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores").drop("batch_id")
 
 
-def final_top_terms(spark: SparkSession, out: str) -> DataFrame:
-    """The most-important-term table: each key's latest changelog entry (its best)."""
-    log = spark.read.parquet(f"{out}/most-important-term")
-    return tt.most_important_term(log.select("key", "term", "tf_idf"))
+def changelog(spark: SparkSession, state_dir: str) -> DataFrame:
+    """(batch_id, key, term, tf_idf): each touched key's new best term after every batch."""
+    log = spark.read.parquet(f"{state_dir}/best-terms/deltas")
+    return log.select("batch_id", "key", "best.term", "best.tf_idf")
+
+
+def final_top_terms(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The most-important-term table: each key's best over its changelog entries."""
+    return tt.most_important_term(changelog(spark, state_dir))
 
 
 def final_document_count(spark: SparkSession, out: str) -> DataFrame:
@@ -159,12 +161,11 @@ class TermFrequencyStream:
                 prepared.filter(F.col("reason").isNotNull()).select("seq", "topic", "reason"), batch_id
             )
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
-            counted = cache.keep(tm.counted_terms(valid))
-            records = tm.record_list(counted)
+            records = valid.select("seq", "key")
             ranks = sc.document_ranks(
                 records, self.width, n_before, cache, single_bucket=bucket_span(records, "seq", self.width) <= 1
             )
-            rows = tm.term_frequencies(counted).join(ranks.select("seq", "document_count"), "seq")
+            rows = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq")
             BatchTable(spark, f"{self.out}/term-frequencies").write(
                 rows.select("seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"),
                 batch_id,
