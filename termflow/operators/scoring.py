@@ -106,13 +106,15 @@ def guard_document_count(
     frequencies_before: DataFrame | None = None,
     guard_before: DataFrame | None = None,
     cache: JobCache | None = None,
+    peers: bool = False,
 ) -> DataFrame:
     """Repair stale document counts on distinct term-frequency records.
 
     df = records of the same term up to this one; guarded = greatest of the record's
     document_count, df and the guarded value of the previous record of its
     log_partition in log_offset order. Returns seq, term, document, tf,
-    document_count, df, guarded, log_partition, log_offset.
+    document_count, df, guarded, log_partition, log_offset. With ``peers``, records
+    sharing a log_offset are guarded together.
     """
     rows = records.select(
         "seq",
@@ -126,7 +128,7 @@ def guard_document_count(
     with_df = running_count(rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache)
     floor = with_df.withColumn("_floor", F.greatest(F.col("document_count"), F.col("df")))
     guarded = running_max(
-        floor, ["log_partition"], "log_offset", "_floor", "guarded", width, initial=guard_before, cache=cache
+        floor, ["log_partition"], "log_offset", "_floor", "guarded", width, initial=guard_before, cache=cache, peers=peers
     )
     return guarded.drop("_floor")
 

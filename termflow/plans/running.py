@@ -104,13 +104,21 @@ def running_max(
     initial: DataFrame | None = None,
     cache: JobCache | None = None,
     single_bucket: bool = False,
+    peers: bool = False,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value_col`` of the group's rows with order up to this row's.
 
     ``initial`` optionally gives a starting maximum per group (``group_cols`` + ``out``).
+    With ``peers``, rows sharing an order value all see the maximum over all of them,
+    which makes the result independent of how ties are ordered.
     """
+    frame = (
+        (lambda w: w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        if peers
+        else (lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
     if single_bucket:
-        upto1 = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto1 = frame(Window.partitionBy(*group_cols).orderBy(order_col))
         ranked = df.withColumn(out, F.max(value_col).over(upto1))
         if initial is None:
             return ranked
@@ -118,7 +126,7 @@ def running_max(
         return ranked.join(start, group_cols, "left").withColumn(out, F.greatest(F.col(out), F.col("_start"))).drop("_start")
     keys = list(group_cols) + [_BUCKET]
     part = Window.partitionBy(*keys)
-    upto = part.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = frame(part.orderBy(order_col))
     local = _bucketed(df, keys, order_col, width).select(
         "*",
         F.max(value_col).over(upto).alias(_LOCAL),
