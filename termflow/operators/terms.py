@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflow.functions.text import extract_terms
@@ -18,18 +18,39 @@ def terms_of(texts: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+# Term counts of one text, computed inside the row: sort the terms, find where each run
+# of equal terms starts, and take the distance to the next start. Each array is bound
+# to a lambda variable, so it is computed once per row, not once per element.
+_RUNS = """transform(array(array_sort(`{terms}`)), t ->
+  transform(array(filter(sequence(1, greatest(size(t), 1)),
+                         i -> size(t) > 0 AND (i = 1 OR element_at(t, i) != element_at(t, i - 1)))), starts ->
+    named_struct(
+      'largest', array_max(transform(starts, (s, j) -> coalesce(get(starts, j + 1), size(t) + 1) - s)),
+      'pairs', transform(starts, (s, j) -> named_struct(
+          'term', element_at(t, s),
+          'term_count', cast(coalesce(get(starts, j + 1), size(t) + 1) - s as long)))))[0])[0]"""
+
+
+def spread(texts: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores (a small file
+    with one row group) over all cores; a large input is left as it is."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if texts.rdd.getNumPartitions() < cores:
+        return texts.repartition(cores)
+    return texts
+
+
 def counted_terms(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """(seq, key, term, term_count, largest) per record and distinct term.
 
-    Texts without terms give no rows. Texts are shuffled once, by seq, before
-    tokenizing, so tokenizing runs in parallel however the input is split, and
-    counting per (seq, key, term) and the record's largest count need no further
-    exchange (a text is about as large as its tokens).
+    A record is one row, so its terms are counted inside that row; no shuffle is
+    needed. Texts without terms give no rows.
     """
-    by_record = texts.select("seq", "key", text_col).repartition("seq")
-    tokens = by_record.select("seq", "key", F.explode(extract_terms(text_col)).alias("term"))
-    counts = tokens.groupBy("seq", "key", "term").agg(F.count(F.lit(1)).alias("term_count"))
-    return counts.withColumn("largest", F.max("term_count").over(Window.partitionBy("seq")))
+    terms = spread(texts).select("seq", "key", extract_terms(text_col).alias("_terms"))
+    runs = terms.select("seq", "key", F.expr(_RUNS.format(terms="_terms")).alias("_runs"))
+    return runs.select("seq", "key", F.col("_runs.largest").cast("long").alias("largest"), F.explode("_runs.pairs").alias("_p")).select(
+        "seq", "key", "_p.term", "_p.term_count", "largest"
+    )
 
 
 def term_counts(counted: DataFrame) -> DataFrame:
