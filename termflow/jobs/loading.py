@@ -29,10 +29,13 @@ TEXT_FILTER = r"\.txt"
 LARGE_VALUES = "s3://large-values/"
 
 
-def list_uris(store: ObjectStore, prefix: str, pattern: str = ".*", n_slices: int = 8) -> DataFrame:
+def list_uris(store: ObjectStore, prefix: str, pattern: str = ".*", n_slices: int | None = None) -> DataFrame:
     """(seq, key, uri) for each object under ``prefix`` whose key matches ``pattern``,
-    each once; seq is the position in URI byte order."""
+    each once; seq is the position in URI byte order. The listing is ranked in
+    ``n_slices`` contiguous URI ranges (default: the shuffle partition count)."""
     listed = ob.filter_objects(store.list(prefix), pattern).select("key", "uri")
+    if n_slices is None:
+        n_slices = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     return rank_in_order(listed, "uri", "seq", n_slices).select("seq", "key", "uri")
 
 

@@ -23,6 +23,7 @@ REFERENCE_SQL = {
     "guard_document_count": (scoring.guard_document_count, "guarded_term_frequency_records"),
     "score_term_frequency_records": (scoring.score_term_frequency_records, "tf_idf_of_term_frequency_records"),
     "resume_score_text_records": (resume.resume_score_text_records, "tf_idf_of_text_records_from_middle_seq"),
+    "documents_terms": (scoring.documents_terms, "terms_of_documents"),
     "documents_tf_idf": (scoring.documents_tf_idf, "tf_idf_of_documents"),
     "documents_top_terms": (scoring.documents_top_terms, "top_terms_of_documents"),
     "latest_text_per_key": (indexing.latest_text_per_key, "latest_text_per_key"),

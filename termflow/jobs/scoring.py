@@ -243,6 +243,12 @@ def _shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def documents_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(seq, pos, term) per term occurrence of the shared documents table, seq = doc_id."""
+    docs = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull())
+    return tm.terms_of(tm.spread(docs))
+
+
 def documents_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the shared documents table, each document scored as of its arrival."""
     run = new_run_dir(spark, "documents_tf_idf")

@@ -125,10 +125,23 @@ def guard_document_count(
         "log_partition",
         "log_offset",
     )
-    with_df = running_count(rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache)
+    seq_single = bucket_span(rows, "seq", width) <= 1
+    offset_single = bucket_span(rows, "log_offset", width) <= 1
+    with_df = running_count(
+        rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache, single_bucket=seq_single
+    )
     floor = with_df.withColumn("_floor", F.greatest(F.col("document_count"), F.col("df")))
     guarded = running_max(
-        floor, ["log_partition"], "log_offset", "_floor", "guarded", width, initial=guard_before, cache=cache, peers=peers
+        floor,
+        ["log_partition"],
+        "log_offset",
+        "_floor",
+        "guarded",
+        width,
+        initial=guard_before,
+        cache=cache,
+        single_bucket=offset_single,
+        peers=peers,
     )
     return guarded.drop("_floor")
 
