@@ -250,20 +250,16 @@ def documents_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the shared documents table, each document scored as of its arrival."""
-    run = new_run_dir(spark, "documents_tf_idf")
-    with JobCache() as cache:
-        valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
-        scored = sc.score_texts(valid, cache=cache)
-        scored.rows.select("seq", "key", "term", "tf_idf").write.mode("overwrite").parquet(f"{run}/scores")
-    return spark.read.parquet(f"{run}/scores")
+    """Scores of the shared documents table, each document scored as of its arrival.
+
+    Returned lazily: when all seq values fall in one bucket no branch is shared, so
+    nothing needs persisting.
+    """
+    valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
+    return sc.score_texts(valid).rows.select("seq", "key", "term", "tf_idf")
 
 
 def documents_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's most important term, as of its arrival, over the shared documents table."""
-    run = new_run_dir(spark, "documents_top_terms")
-    with JobCache() as cache:
-        valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
-        scored = sc.score_texts(valid, cache=cache)
-        tt.most_important_term(scored.rows).write.mode("overwrite").parquet(f"{run}/top-terms")
-    return spark.read.parquet(f"{run}/top-terms")
+    valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
+    return tt.most_important_term(sc.score_texts(valid).rows)
