@@ -27,6 +27,8 @@ REFERENCE_SQL = {
     "documents_tf_idf": (scoring.documents_tf_idf, "tf_idf_of_documents"),
     "documents_top_terms": (scoring.documents_top_terms, "top_terms_of_documents"),
     "latest_text_per_key": (indexing.latest_text_per_key, "latest_text_per_key"),
+    "validate_offloaded_records": (values.validate_offloaded_records, "unrestorable_offloaded_records"),
+    "resolve_large_values": (values.resolve_large_values, "restored_offloaded_texts"),
     "index_document_records": (indexing.index_document_records, "index_merged_with_document_records"),
     "text_lengths": (values.text_lengths, "text_lengths_of_text_records"),
     "as_document": (values.as_document, "documents_of_text_records"),
