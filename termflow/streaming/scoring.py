@@ -39,12 +39,17 @@ class ScoringState:
 
 
 def documents_before(counts: BatchTable, batch_id: int) -> int:
-    """The running document count at the end of the batches before ``batch_id``: the
-    last value of the document-count output, which only grows."""
-    earlier = counts.read_between(-1, batch_id)
-    if earlier is None:
+    """The running document count at the end of the batches before ``batch_id``.
+
+    The count only grows, so it is the largest value in the latest earlier batch that
+    wrote any (a batch without valid records writes no partition); only that one
+    partition is read.
+    """
+    earlier = [b for b in counts.batches() if b < batch_id]
+    if not earlier:
         return 0
-    value = earlier.agg(F.max("document_count").alias("n")).collect()[0]["n"]
+    last = counts.read_between(earlier[-1] - 1, earlier[-1] + 1)
+    value = last.agg(F.max("document_count").alias("n")).collect()[0]["n"]
     return int(value or 0)
 
 
