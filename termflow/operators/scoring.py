@@ -45,6 +45,13 @@ def document_ranks(
     return ranked
 
 
+def attach_document_count(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Stamp each term row with its record's running document count (an as-of lookup
+    by seq). The record list is one small row per record, which AQE broadcasts when
+    it is small enough and joins by seq otherwise."""
+    return rows.join(ranks.select("seq", "document_count"), "seq")
+
+
 def running_document_frequency(
     rows: DataFrame,
     width: int = DEFAULT_BUCKET_WIDTH,
@@ -89,7 +96,7 @@ def score_texts(
     single = bucket_span(records, "seq", width) <= 1
     ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache, single))
     freqs = term_frequencies(counted_terms(texts))
-    stamped = freqs.join(ranks.select("seq", "document_count"), "seq")
+    stamped = attach_document_count(freqs, ranks)
     with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache, single)
     rows = tf_idf(with_df).select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
     return Scored(records=ranks.select("seq", "key", "document_count"), rows=rows)
