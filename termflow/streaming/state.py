@@ -53,7 +53,7 @@ class BatchTable:
     def batches(self) -> list[int]:
         return _partition_values(self.spark, self.path, "batch_id")
 
-    def read(self, schema_hint: DataFrame | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         if not self.batches():
             return None
         return self.spark.read.parquet(self.path)
