@@ -93,6 +93,7 @@ def test_prefix_is_a_string_prefix(spark):
 
 
 def test_invalid_utf8_becomes_replacement_characters(spark):
+    # Deliberately corrupted bytes and a byte-order mark, made up for the test.
     store = make_store(spark, [("b", "k", b"a\xffb"), ("b", "bom", b"\xef\xbb\xbfx\r\n")])
     loaded, _ = load_records(uri_records(spark, [(1, "k", "s3://b/k"), (2, "m", "s3://b/bom")]), store)
     got = {r.seq: r.text for r in loaded.collect()}
@@ -115,6 +116,7 @@ def test_unloadable_uris_are_reported(spark):
 
 
 def test_offloaded_value_checks(spark):
+    # Broken values (no payload, two payloads, dangling pointer, wrong size), made up for the test.
     store = make_store(spark, [("large-values", "texts/x", b"abcd")])
     recs = spark.createDataFrame(
         [
