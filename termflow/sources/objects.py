@@ -66,14 +66,21 @@ class ObjectStore:
 
     def fetch(self, df: DataFrame, uri_col: str, content_col: str = "content") -> DataFrame:
         """Left-join each row to the object its URI names, adding ``content_col``
-        (null when the URI is malformed, null or names no object) and ``_found``."""
+        (null when the URI is malformed, null or names no object) and ``_found``.
+
+        The store is first cut down to the objects the rows name (a semi-join on the
+        distinct addresses, which AQE broadcasts when small), so only those objects'
+        bytes are shuffled to meet their rows.
+        """
+        keyed = df.withColumn("_b", uri_bucket(uri_col)).withColumn("_k", uri_object_key(uri_col))
+        wanted = keyed.select("_b", "_k").filter(F.col("_b").isNotNull()).distinct()
         objs = self.objects().select(
             F.col("bucket").alias("_b"),
             F.col("object_key").alias("_k"),
             F.col("content").alias(content_col),
             F.lit(True).alias("_found"),
         )
-        keyed = df.withColumn("_b", uri_bucket(uri_col)).withColumn("_k", uri_object_key(uri_col))
+        objs = objs.join(wanted, ["_b", "_k"], "left_semi")
         joined = keyed.join(objs, (keyed["_b"] == objs["_b"]) & (keyed["_k"] == objs["_k"]), "left")
         return joined.drop(keyed["_b"]).drop(keyed["_k"]).drop(objs["_b"]).drop(objs["_k"]).withColumn(
             "_found", F.coalesce(F.col("_found"), F.lit(False))
