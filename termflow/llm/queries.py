@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from termflow.llm.near_documents import near_copies
 from termflow.llm.near_vectors import near_vectors
 from termflow.llm.packing import pack, token_pieces
+from termflow.llm.pieces import encode_pieces, piece_model
+from termflow.llm.quality import quality
 from termflow.llm.repeats import remove_repeats
+from termflow.llm.secrets import KINDS, ORDER, find_secrets, spans_text
 from termflow.llm.storage import saved
 from termflow.llm.tokens import vocabulary
+from termflow.llm.toxicity import score_toxicity
+from termflow.llm.urls import judge_urls
+
+
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +45,33 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of each document's words without the passages of 20 words and more that occur earlier."""
     cut = remove_repeats(_table(spark, folder, "documents"), window=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules and else by its likeness to labelled URLs."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document."""
+    return encode_pieces(_table(spark, folder, "documents"), piece_model())
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, probability of good quality and verdict of each document."""
+    return quality(_table(spark, folder, "documents"))
+
+
+def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of secrets of each kind in each document, and where they are."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    number = lambda kind: F.size(F.filter("base", lambda m: m["kind"] == ORDER.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, KINDS), F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"),
+        spans_text(F.concat("base", "suspected")).alias("spans"), F.col("examples").alias("n_examples"),
+    )
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from the labelled ones."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

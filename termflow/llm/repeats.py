@@ -19,13 +19,14 @@ CHUNK_BYTES = 1 << 20
 WINDOW_ROUNDS, PASSAGE_ROUNDS = (2, 3), 12
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, spacing: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 20, spacing: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every word of a ``window``-word sequence that also starts earlier.
 
     Earlier means in a document of smaller doc_id, or before it in the same document. Repeats
     are judged on the texts as given, not on what is left of them. Returns ``doc_id, n_words,
     n_removed, text``, where ``text`` joins the kept words by single spaces. With ``spacing``,
     white space inside a kept passage stays as it was, and so does a text that loses nothing.
+    The columns named in ``carry`` follow unchanged.
 
     1. Each document is parsed by recompression. Long symbols stand for passages, and short
        ones for single windows. Equal texts get equal symbols, whatever surrounds them.
@@ -38,7 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, spacing: bool = False) ->
     share a doc_id should be equal; they then get equal results. If their texts differ, some
     repeats may stay. A null doc_id counts as the smallest.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts_of = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    texts = docs.select(*texts_of)
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text, first, last in _chunks(batches):
@@ -75,15 +77,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, spacing: bool = False) ->
             document, start = _lists(batch, "firsts", first, last)
             open_[words.bounds[document] + start] = False
             removed = _covered(repeated | open_, len(words.hashes), window)
-            yield _cut_texts(batch, text, first, last, words, removed, spacing)
+            yield _cut_texts(batch, text, first, last, words, removed, spacing, carry)
 
     both = known.join(firsts, known.doc_id.eqNullSafe(firsts.doc_id), "left").select(known.doc_id, "known", "firsts")
-    return _with(texts, both).mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    schema = "doc_id long, n_words long, n_removed long, text string" + "".join(f", `{c}` {dict(docs.dtypes)[c]}" for c in carry)
+    whole = docs.select(*texts_of, *(F.col(c).alias(f"carried_{c}") for c in carry))
+    return _with(whole, both).mapInArrow(cut, schema)
 
 
 def _with(texts: DataFrame, lists: DataFrame) -> DataFrame:
     columns = [lists[c] for c in lists.columns if c != "doc_id"]
-    return texts.join(lists, texts.doc_id.eqNullSafe(lists.doc_id), "left").select(texts.doc_id, texts.text, *columns)
+    return texts.join(lists, texts.doc_id.eqNullSafe(lists.doc_id), "left").select(*(texts[c] for c in texts.columns), *columns)
 
 
 def _by_document(rows: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -177,7 +181,7 @@ def _covered(starts: np.ndarray, n: int, window: int) -> np.ndarray:
 
 
 def _cut_texts(
-    batch: pa.RecordBatch, text: TextBatch, first: int, last: int, words: Words, removed: np.ndarray, spacing: bool
+    batch: pa.RecordBatch, text: TextBatch, first: int, last: int, words: Words, removed: np.ndarray, spacing: bool, carry: tuple[str, ...]
 ) -> pa.RecordBatch:
     counts, gone, kept = np.diff(words.bounds), [], []
     for i in range(last - first):
@@ -193,7 +197,7 @@ def _cut_texts(
             edges = np.flatnonzero(np.diff(np.concatenate([[True], own, [True]]))) + lo
             passages = zip(words.starts[edges[::2]].tolist(), words.ends[edges[1::2] - 1].tolist())
             kept.append(b" ".join(text.data[a:b].tobytes() for a, b in passages))
-    return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id").slice(first, last - first), pa.array(counts), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-        ["doc_id", "n_words", "n_removed", "text"],
-    )
+    own = batch.slice(first, last - first)
+    arrays = [own.column("doc_id"), pa.array(counts), pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+    carried = [own.column(f"carried_{c}") for c in carry]
+    return pa.RecordBatch.from_arrays([*arrays, *carried], ["doc_id", "n_words", "n_removed", "text", *carry])
