@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, spacing: bool = False, car
         .groupBy("high", "low")
         .agg(F.min(F.struct("doc_id", "start")).alias("at"))
     )
-    firsts = saved(_by_document(compared.select("at.*"), "firsts", "start"), "repeats")
+    # Stored before it is dealt anew, so that the texts' and windows' shuffle files are gone by then.
+    firsts = saved(_by_document(saved(compared.select("at.*"), "repeats"), "firsts", "start"), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, text, first, last in _chunks(batches):
