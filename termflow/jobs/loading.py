@@ -204,7 +204,8 @@ def corpus_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     uris = run_lister(store, CORPUS_PREFIX, f"{run}/object-uris", TEXT_FILTER)
     loaded = run_loader(spark.read.parquet(uris), store, f"{run}/documents", as_document=True, offloaded=True, max_bytes=4096)
     pointers = spark.read.parquet(loaded.records).select("seq", "key", F.struct("inline", "uri", "size").alias("value"))
-    docs, _ = val.resolve_documents(pointers, store)
+    docs, errors = val.resolve_documents(pointers, store)
+    errors.write.parquet(f"{run}/errors")
     index = read_table(spark, tables_dir, "search_index")
     ix.upsert_latest_record(index, docs).write.mode("overwrite").parquet(f"{run}/index")
     return spark.read.parquet(f"{run}/index")

@@ -61,30 +61,34 @@ def offload_documents(records: DataFrame, store: ObjectStore, base_uri: str, dat
     return offload_payloads(records.withColumn("_payload", payload).drop("document"), "_payload", store, base_uri, dataset, max_bytes)
 
 
-def value_problem(value: str = "value", found: str = "_found", content: str = "content"):
-    """Why an offloaded value cannot be restored, first that applies, or null."""
+def value_problem(value: str = "value", found: str = "_found", content: str = "content", strict: bool = False) -> Column:
+    """Why an offloaded value cannot be restored, first that applies, or null.
+
+    With ``strict``, a value that can be restored is also a problem if it contradicts itself:
+    by two payloads, or by a size other than the payload's.
+    """
     v = F.col(value)
     payload_size = F.octet_length(F.coalesce(v["inline"], F.col(content)))
-    return (
-        F.when(v.isNull(), F.lit("null value"))
-        .when(v["inline"].isNull() & v["uri"].isNull(), F.lit("no payload"))
-        .when(v["inline"].isNotNull() & v["uri"].isNotNull(), F.lit("two payloads"))
-        .when(v["uri"].isNotNull() & ~F.col(found), F.lit("missing object"))
-        .when(v["size"].isNull() | (v["size"] != payload_size), F.lit("size mismatch"))
-    )
+    problem = F.when(v.isNull(), F.lit("null value")).when(v["inline"].isNull() & v["uri"].isNull(), F.lit("no payload"))
+    if strict:
+        problem = problem.when(v["inline"].isNotNull() & v["uri"].isNotNull(), F.lit("two payloads"))
+    problem = problem.when(v["inline"].isNull() & ~F.col(found), F.lit("missing object"))
+    if strict:
+        problem = problem.when(v["size"].isNull() | (v["size"] != payload_size), F.lit("size mismatch"))
+    return problem
 
 
-def fetch_payloads(records: DataFrame, store: ObjectStore, value: str = "value") -> DataFrame:
+def fetch_payloads(records: DataFrame, store: ObjectStore, value: str = "value", strict: bool = False) -> DataFrame:
     """Each record with its payload bytes (``payload``) and why it cannot be restored
-    (``problem``, null when it can). Only pointer rows meet the store; inline rows are
-    not joined at all."""
+    (``problem``, null when it can; see ``value_problem``). Inline bytes win over a pointer.
+    Only pointer rows meet the store; inline rows are not joined at all."""
     v = F.col(value)
     pointers = records.filter(v.isNotNull() & v["inline"].isNull() & v["uri"].isNotNull())
     others = records.filter(~(v.isNotNull() & v["inline"].isNull() & v["uri"].isNotNull()))
     fetched = store.fetch(pointers.withColumn("_ptr", v["uri"]), "_ptr", "content").drop("_ptr")
     inline = others.withColumn("content", F.lit(None).cast("binary")).withColumn("_found", F.lit(False))
     both = fetched.unionByName(inline)
-    return both.withColumn("problem", value_problem(value)).withColumn(
+    return both.withColumn("problem", value_problem(value, strict=strict)).withColumn(
         "payload", F.coalesce(v["inline"], F.col("content"))
     ).drop("content", "_found")
 
@@ -104,16 +108,17 @@ def resolve_documents(records: DataFrame, store: ObjectStore, value: str = "valu
     not such an object fail with 'invalid document'.
     """
     fetched = fetch_payloads(records, store, value)
-    parsed = fetched.withColumn(
-        "_json", F.when(F.col("problem").isNull(), F.try_parse_json(decode_utf8("payload")))
-    ).withColumn(
+    # Texts may be longer than the JSON parser's usual limit of 20 million characters.
+    options = {"maxStringLen": "2147483647", "columnNameOfCorruptRecord": "_corrupt"}
+    json = F.from_json(decode_utf8("payload"), "text string, _corrupt string", options)
+    parsed = fetched.withColumn("_json", F.when(F.col("problem").isNull(), json)).withColumn(
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("problem")).when(
-            F.col("_json").isNull() | ~F.schema_of_variant(F.col("_json")).startswith("OBJECT"),
+            F.col("_json").isNull() | F.col("_json")["_corrupt"].isNotNull(),
             F.lit("invalid document"),
         ),
     )
-    doc = F.struct(F.try_variant_get(F.col("_json"), "$.text", "string").alias("text")).cast(DOCUMENT)
+    doc = F.struct(F.col("_json")["text"].alias("text")).cast(DOCUMENT)
     ok = parsed.filter(F.col("problem").isNull()).withColumn("document", doc).drop("payload", "problem", "_json", value)
     errors = parsed.filter(F.col("problem").isNotNull()).select("seq", F.col(value)["uri"].alias("uri"), F.col("problem").alias("reason"))
     return ok, errors

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termflow.plans.cache import JobCache, keep
+from termflow.plans.scratch import new_run_dir
 
 # Consecutive order values per bucket. Each bucket holds at most this many rows of a
 # group when the order column is unique within the group (seq, log offsets).
@@ -65,7 +66,7 @@ def running_count(
             return ranked
         start = initial.select(*group_cols, F.col(out).cast("long").alias("_start"))
         return (
-            ranked.join(start, group_cols, "left")
+            _join_groups(ranked, start, group_cols, "left")
             .withColumn(out, F.col(out) + F.coalesce(F.col("_start"), F.lit(0)))
             .drop("_start")
         )
@@ -83,12 +84,12 @@ def running_count(
     if initial is not None:
         start = initial.select(*group_cols, F.col(out).cast("long").alias("_start"))
         offsets = (
-            offsets.join(start, group_cols, "left")
+            _join_groups(offsets, start, group_cols, "left")
             .withColumn(_BEFORE, F.col(_BEFORE) + F.coalesce(F.col("_start"), F.lit(0)))
             .drop("_start")
         )
     return (
-        local.join(offsets, keys)
+        _join_groups(local, offsets, keys)
         .withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast("long"))
         .drop(_LOCAL, _BEFORE, _BUCKET, _SIZE)
     )
@@ -123,7 +124,7 @@ def running_max(
         if initial is None:
             return ranked
         start = initial.select(*group_cols, F.col(out).alias("_start"))
-        return ranked.join(start, group_cols, "left").withColumn(out, F.greatest(F.col(out), F.col("_start"))).drop("_start")
+        return _join_groups(ranked, start, group_cols, "left").withColumn(out, F.greatest(F.col(out), F.col("_start"))).drop("_start")
     keys = list(group_cols) + [_BUCKET]
     part = Window.partitionBy(*keys)
     upto = frame(part.orderBy(order_col))
@@ -139,12 +140,12 @@ def running_max(
     if initial is not None:
         start = initial.select(*group_cols, F.col(out).alias("_start"))
         offsets = (
-            offsets.join(start, group_cols, "left")
+            _join_groups(offsets, start, group_cols, "left")
             .withColumn(_BEFORE, F.greatest(F.col(_BEFORE), F.col("_start")))
             .drop("_start")
         )
     return (
-        local.join(offsets, keys)
+        _join_groups(local, offsets, keys)
         .withColumn(out, F.greatest(F.col(_LOCAL), F.col(_BEFORE)))
         .drop(_LOCAL, _BEFORE, _BUCKET, _SIZE)
     )
@@ -159,16 +160,20 @@ def bucket_span(df: DataFrame, order_col: str, width: int = DEFAULT_BUCKET_WIDTH
 
 
 def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int) -> DataFrame:
-    """Rows with their order bucket, without null keys, hash-partitioned on the keys.
+    """Rows with their order bucket, hash-partitioned on the keys."""
+    return df.withColumn(_BUCKET, order_bucket(order_col, width)).repartition(*keys)
 
-    Null keys never meet the inner join that adds the offsets, so they are dropped here.
-    """
-    bucketed = df.withColumn(_BUCKET, order_bucket(order_col, width))
-    present = None
+
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where null equals null: rows of the null group count like any others."""
+    if not keys:
+        return left.join(right, how=how) if how == "inner" else left.join(right, F.lit(True), how)
+    renamed = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = None
     for k in keys:
-        cond = F.col(k).isNotNull()
-        present = cond if present is None else present & cond
-    return bucketed.filter(present).repartition(*keys)
+        equal = F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+        same = equal if same is None else same & equal
+    return left.join(renamed, same, how).drop(*(f"_of_{k}" for k in keys))
 
 
 def rank_in_order(df: DataFrame, order_col: str, out: str, n_buckets: int) -> DataFrame:
@@ -177,8 +182,13 @@ def rank_in_order(df: DataFrame, order_col: str, out: str, n_buckets: int) -> Da
     Rows are range-partitioned on the ordering column, so every partition holds a
     contiguous slice; each slice is ranked locally and shifted by the sizes of the
     slices before it. ``order_col`` must be unique.
+
+    The sliced rows are stored first: range bounds come from a sample, so a second evaluation
+    could cut the slices elsewhere.
     """
-    sliced = df.repartitionByRange(max(1, n_buckets), order_col).withColumn(_BUCKET, F.spark_partition_id().cast("long"))
+    run = new_run_dir(df.sparkSession, "rank_in_order")
+    df.repartitionByRange(max(1, n_buckets), order_col).withColumn(_BUCKET, F.spark_partition_id().cast("long")).write.parquet(run)
+    sliced = df.sparkSession.read.parquet(run)
     local = sliced.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col)))
     sizes = sliced.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ Object reads and writes are the only Python work on executors.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -100,13 +101,17 @@ def _put_task(factory, root: str):
             for uri, data in zip(batch.column("uri").to_pylist(), batch.column("content").to_pylist()):
                 bucket, key = _split_uri(uri)
                 path = _join(root, bucket, key)
-                if fs.get_file_info(path).type == pafs.FileType.File:
+                known = fs.get_file_info(path)
+                if known.type == pafs.FileType.File and known.size == len(data):
                     written.append(False)
                     continue
                 parent = path.rsplit("/", 1)[0]
                 fs.create_dir(parent, recursive=True)
-                with fs.open_output_stream(path) as f:
+                # Under a name of its own until it is whole: an interrupted write leaves no half object.
+                part = f"{parent}/.{uuid.uuid4().hex}.part"
+                with fs.open_output_stream(part) as f:
                     f.write(data)
+                fs.move(part, path)
                 written.append(True)
             yield pa.RecordBatch.from_pydict({"written": written}, schema=pa.schema([("written", pa.bool_())]))
 

@@ -152,7 +152,9 @@ class LoadAndScoreBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.loader(batch, batch_id)
-        texts = spark.read.parquet(self.loader.out).filter(F.col("batch_id") == batch_id).drop("batch_id")
+        # Declared, as the first batches may hold no text that loads.
+        stored = spark.read.schema("seq long, key string, text string, batch_id long").parquet(self.loader.out)
+        texts = stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
         self.scorer(texts.withColumn("topic", F.lit("texts")), batch_id)
 
 

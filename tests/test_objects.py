@@ -129,7 +129,7 @@ def test_offloaded_value_checks(spark):
         ],
         "seq long, key string, value struct<inline binary, uri string, size long>",
     )
-    problems = {r.seq: r.problem for r in val.fetch_payloads(recs, store).collect()}
+    problems = {r.seq: r.problem for r in val.fetch_payloads(recs, store, strict=True).collect()}
     assert problems == {1: "null value", 2: "no payload", 3: "two payloads", 4: "missing object", 5: "size mismatch", 6: None}
 
 
