@@ -17,6 +17,7 @@ REFERENCE_SQL = {
     "score_text_records": (scoring.score_text_records, "tf_idf_of_text_records"),
     "score_document_records": (scoring.score_document_records, "tf_idf_of_document_records"),
     "most_important_term": (scoring.most_important_term, "top_terms_of_text_records"),
+    "top_terms_by_source": (scoring.top_terms_by_source, "top_terms_by_topic"),
     "top_term_changelog": (scoring.top_term_changelog, "top_term_changelog_of_text_records"),
     "validate_text_records": (scoring.validate_text_records, "quarantined_text_records"),
     "union_inputs": (scoring.union_inputs, "text_records_of_all_topics"),

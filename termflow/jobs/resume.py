@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.operators.scoring import document_ranks
-from termflow.plans.running import bucket_span
 from termflow.plans.scratch import new_run_dir
 from termflow.sources.tables import read_table
 from termflow.streaming.scoring import StreamScorer, final_scores
@@ -29,7 +28,7 @@ def middle_seq(records: DataFrame) -> int:
     n = seqs.count()
     if n == 0:
         raise ValueError("no records")
-    ranked = document_ranks(seqs, single_bucket=bucket_span(seqs, "seq") <= 1)
+    ranked = document_ranks(seqs)
     return int(ranked.filter(F.col("document_count") == (n + 1) // 2).collect()[0]["seq"])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termflow.jobs.prepare import texts_for_scoring
@@ -19,7 +19,7 @@ from termflow.operators import terms as tm
 from termflow.operators import top_terms as tt
 from termflow.operators.records import quarantine_texts, valid_texts
 from termflow.plans.cache import JobCache
-from termflow.plans.running import DEFAULT_BUCKET_WIDTH, bucket_span
+from termflow.plans.running import DEFAULT_BUCKET_WIDTH
 from termflow.plans.scratch import new_run_dir
 from termflow.sources.objects import ObjectStore
 from termflow.sources.tables import read_table, table_path
@@ -150,8 +150,7 @@ def document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, document_count) after each valid record."""
     records = _valid(spark, tables_dir).select("seq", "key")
-    single = bucket_span(records, "seq") <= 1
-    return sc.document_ranks(records, single_bucket=single).select("seq", "document_count")
+    return sc.document_ranks(records).select("seq", "document_count")
 
 
 def term_frequency_output(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def term_frequency_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     with JobCache() as cache:
         valid = _valid(spark, tables_dir)
         records = valid.select("seq", "key")
-        ranks = sc.document_ranks(records, single_bucket=bucket_span(records, "seq") <= 1, cache=cache)
+        ranks = sc.document_ranks(records, cache=cache)
         out = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq").select(
             "seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"
         )
@@ -170,9 +169,11 @@ def term_frequency_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, term, df) per valid record and distinct term."""
+    run = new_run_dir(spark, "running_document_frequency")
     rows = tm.term_counts(tm.counted_terms(_valid(spark, tables_dir)))
-    single = bucket_span(rows, "seq") <= 1
-    return sc.running_document_frequency(rows, single_bucket=single).select("seq", "term", "df")
+    with JobCache() as cache:
+        sc.running_document_frequency(rows, cache=cache).select("seq", "term", "df").write.parquet(f"{run}/frequencies")
+    return spark.read.parquet(f"{run}/frequencies")
 
 
 def final_document_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,10 +186,9 @@ def top_term_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(seq, key, term, tf_idf): the best term of each record's key after that record."""
     outs = _run_scoring(spark, read_table(spark, tables_dir, "text_records"), "top_term_changelog")
     scores = spark.read.parquet(outs.scores)
-    single = bucket_span(scores, "seq") <= 1
     run = outs.scores + "-changelog"
     with JobCache() as cache:
-        tt.top_term_changelog(scores, cache=cache, single_bucket=single).write.mode("overwrite").parquet(run)
+        tt.top_term_changelog(scores, cache=cache).write.mode("overwrite").parquet(run)
     return spark.read.parquet(run)
 
 
@@ -249,17 +249,47 @@ def documents_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.terms_of(tm.spread(docs))
 
 
-def documents_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the shared documents table, each document scored as of its arrival.
-
-    Returned lazily: when all seq values fall in one bucket no branch is shared, so
-    nothing needs persisting.
-    """
+def _scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the shared documents table, stored so that its texts are tokenized once."""
+    run = new_run_dir(spark, "scored_documents")
     valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
-    return sc.score_texts(valid).rows.select("seq", "key", "term", "tf_idf")
+    with JobCache() as cache:
+        rows = sc.score_texts(valid, cache=cache).rows
+        rows.select("seq", "key", "term", "tf_idf").write.parquet(f"{run}/scores")
+    return spark.read.parquet(f"{run}/scores")
+
+
+def documents_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the shared documents table, each document scored as of its arrival."""
+    return _scored_documents(spark, tables_dir)
 
 
 def documents_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's most important term, as of its arrival, over the shared documents table."""
-    valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
-    return tt.most_important_term(sc.score_texts(valid).rows)
+    return tt.most_important_term(_scored_documents(spark, tables_dir))
+
+
+def important_terms_by_topic(records: DataFrame, scores: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most important terms of each topic: ``topic, place, term, importance, n_records``.
+
+    A term's importance is the mean of its tf_idf over the topic's ``records``, where records
+    without it count as 0. Ties go to the greatest term.
+    """
+    sizes = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_size"))
+    sums = scores.join(records.select("seq", "topic"), "seq").groupBy("topic", "term").agg(
+        F.sum("tf_idf").alias("_sum"), F.count(F.lit(1)).alias("n_records")
+    )
+    means = sums.join(sizes, "topic").withColumn("importance", F.round(F.col("_sum") / F.col("_size"), 9))
+    # A first cut per slice of a topic's terms keeps any one task small.
+    best = F.col("importance").desc(), F.col("term").desc()
+    in_slice = Window.partitionBy("topic", F.pmod(F.xxhash64("term"), F.lit(256))).orderBy(*best)
+    first = means.withColumn("_place", F.row_number().over(in_slice)).filter(F.col("_place") <= k)
+    placed = first.withColumn("place", F.row_number().over(Window.partitionBy("topic").orderBy(*best)))
+    return placed.filter(F.col("place") <= k).select("topic", "place", "term", "importance", "n_records")
+
+
+def top_terms_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most important terms of each text topic, all topics scored as one input."""
+    outs = _run_scoring(spark, read_table(spark, tables_dir, "text_records"), "top_terms_by_source")
+    records = valid_texts(read_table(spark, tables_dir, "text_records")).select("seq", "topic")
+    return important_terms_by_topic(records, spark.read.parquet(outs.scores))

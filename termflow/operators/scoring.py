@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termflow.operators.terms import counted_terms, term_frequencies
 from termflow.plans.cache import JobCache, keep
-from termflow.plans.running import DEFAULT_BUCKET_WIDTH, bucket_span, running_count, running_max
+from termflow.plans.running import DEFAULT_BUCKET_WIDTH, running_count, running_max
 
 
 @dataclass
@@ -36,10 +36,9 @@ def document_ranks(
     width: int = DEFAULT_BUCKET_WIDTH,
     before: int = 0,
     cache: JobCache | None = None,
-    single_bucket: bool = False,
 ) -> DataFrame:
     """Add document_count = records up to and including this one, plus ``before``."""
-    ranked = running_count(records, [], "seq", "document_count", width, cache=cache, single_bucket=single_bucket)
+    ranked = running_count(records, [], "seq", "document_count", width, cache=cache)
     if before:
         ranked = ranked.withColumn("document_count", F.col("document_count") + F.lit(before))
     return ranked
@@ -57,13 +56,12 @@ def running_document_frequency(
     width: int = DEFAULT_BUCKET_WIDTH,
     before: DataFrame | None = None,
     cache: JobCache | None = None,
-    single_bucket: bool = False,
 ) -> DataFrame:
     """Add df = records up to and including this one that contain the row's term.
 
     ``before`` optionally gives (term, df) totals of earlier input.
     """
-    return running_count(rows, ["term"], "seq", "df", width, initial=before, cache=cache, single_bucket=single_bucket)
+    return running_count(rows, ["term"], "seq", "df", width, initial=before, cache=cache)
 
 
 def tf_idf(rows: DataFrame, n_col: str = "document_count") -> DataFrame:
@@ -93,11 +91,10 @@ def score_texts(
     recompute. With ``cache``, windowed rows read by two passes are persisted.
     """
     records = texts.select("seq", "key")
-    single = bucket_span(records, "seq", width) <= 1
-    ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache, single))
+    ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache))
     freqs = term_frequencies(counted_terms(texts))
     stamped = attach_document_count(freqs, ranks)
-    with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache, single)
+    with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache)
     rows = tf_idf(with_df).select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
     return Scored(records=ranks.select("seq", "key", "document_count"), rows=rows)
 
@@ -132,11 +129,7 @@ def guard_document_count(
         "log_partition",
         "log_offset",
     )
-    seq_single = bucket_span(rows, "seq", width) <= 1
-    offset_single = bucket_span(rows, "log_offset", width) <= 1
-    with_df = running_count(
-        rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache, single_bucket=seq_single
-    )
+    with_df = running_count(rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache)
     floor = with_df.withColumn("_floor", F.greatest(F.col("document_count"), F.col("df")))
     guarded = running_max(
         floor,
@@ -147,7 +140,6 @@ def guard_document_count(
         width,
         initial=guard_before,
         cache=cache,
-        single_bucket=offset_single,
         peers=peers,
     )
     return guarded.drop("_floor")

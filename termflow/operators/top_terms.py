@@ -25,7 +25,6 @@ def top_term_changelog(
     width: int = DEFAULT_BUCKET_WIDTH,
     before: DataFrame | None = None,
     cache: JobCache | None = None,
-    single_bucket: bool = False,
 ) -> DataFrame:
     """(seq, key, term, tf_idf) after each scored record: the best row of its key so far.
 
@@ -34,5 +33,5 @@ def top_term_changelog(
     """
     per_record = scores.groupBy("seq", "key").agg(best().alias("_rb"))
     initial = before.withColumnRenamed("best", "_best") if before is not None else None
-    running = running_max(per_record, ["key"], "seq", "_rb", "_best", width, initial=initial, cache=cache, single_bucket=single_bucket)
+    running = running_max(per_record, ["key"], "seq", "_rb", "_best", width, initial=initial, cache=cache)
     return running.select("seq", "key", "_best.term", "_best.tf_idf")

@@ -49,27 +49,14 @@ def running_count(
     width: int = DEFAULT_BUCKET_WIDTH,
     initial: DataFrame | None = None,
     cache: JobCache | None = None,
-    single_bucket: bool = False,
 ) -> DataFrame:
     """Add ``out`` = rows of the same group with order value up to this row's (1, 2, ...).
 
     ``order_col`` must be integral and unique within a group. ``initial`` optionally
     gives a starting count per group (columns ``group_cols`` + ``out``), as carried over
     from earlier input; it is added to every row of the group. With ``cache``, the
-    windowed rows are persisted so that both passes read them once. ``single_bucket``
-    states that all order values fall in one bucket (see ``bucket_span``), which
-    leaves a single window pass.
+    windowed rows are persisted so that both passes read them once.
     """
-    if single_bucket:
-        ranked = df.withColumn(out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(order_col)).cast("long"))
-        if initial is None:
-            return ranked
-        start = initial.select(*group_cols, F.col(out).cast("long").alias("_start"))
-        return (
-            _join_groups(ranked, start, group_cols, "left")
-            .withColumn(out, F.col(out) + F.coalesce(F.col("_start"), F.lit(0)))
-            .drop("_start")
-        )
     keys = list(group_cols) + [_BUCKET]
     part = Window.partitionBy(*keys)
     local = _bucketed(df, keys, order_col, width).select(
@@ -104,7 +91,6 @@ def running_max(
     width: int = DEFAULT_BUCKET_WIDTH,
     initial: DataFrame | None = None,
     cache: JobCache | None = None,
-    single_bucket: bool = False,
     peers: bool = False,
 ) -> DataFrame:
     """Add ``out`` = greatest ``value_col`` of the group's rows with order up to this row's.
@@ -118,13 +104,6 @@ def running_max(
         if peers
         else (lambda w: w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    if single_bucket:
-        upto1 = frame(Window.partitionBy(*group_cols).orderBy(order_col))
-        ranked = df.withColumn(out, F.max(value_col).over(upto1))
-        if initial is None:
-            return ranked
-        start = initial.select(*group_cols, F.col(out).alias("_start"))
-        return _join_groups(ranked, start, group_cols, "left").withColumn(out, F.greatest(F.col(out), F.col("_start"))).drop("_start")
     keys = list(group_cols) + [_BUCKET]
     part = Window.partitionBy(*keys)
     upto = frame(part.orderBy(order_col))
@@ -151,14 +130,6 @@ def running_max(
     )
 
 
-def bucket_span(df: DataFrame, order_col: str, width: int = DEFAULT_BUCKET_WIDTH) -> int:
-    """How many buckets the order values of ``df`` span (one small aggregate job)."""
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).collect()[0]
-    if row["lo"] is None:
-        return 0
-    return int(row["hi"]) // width - int(row["lo"]) // width + 1
-
-
 def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int) -> DataFrame:
     """Rows with their order bucket, hash-partitioned on the keys."""
     return df.withColumn(_BUCKET, order_bucket(order_col, width)).repartition(*keys)

@@ -21,7 +21,7 @@ from termflow.jobs.prepare import texts_for_scoring
 from termflow.operators import scoring as sc
 from termflow.operators import terms as tm
 from termflow.plans.cache import JobCache
-from termflow.plans.running import DEFAULT_BUCKET_WIDTH, bucket_span
+from termflow.plans.running import DEFAULT_BUCKET_WIDTH
 from termflow.streaming.scoring import documents_before
 from termflow.streaming.state import BatchTable, CarriedTotals
 
@@ -65,8 +65,7 @@ class LiveScorer:
             )
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
             records = valid.select("seq", "key")
-            single = bucket_span(records, "seq", self.width) <= 1
-            ranks = sc.document_ranks(records, self.width, n_before, cache, single)
+            ranks = sc.document_ranks(records, self.width, n_before, cache)
             counts.write(ranks.select("seq", "document_count"), batch_id)
             stamped = cache.keep(stamp_lagging_count(tm.term_frequencies(tm.counted_terms(valid)), n_before, self.partitions))
             BatchTable(spark, f"{self.out}/term-frequencies").write(stamped.drop("log_offset"), batch_id)

@@ -18,7 +18,7 @@ from termflow.operators import scoring as sc
 from termflow.operators import terms as tm
 from termflow.operators import top_terms as tt
 from termflow.plans.cache import JobCache
-from termflow.plans.running import DEFAULT_BUCKET_WIDTH, bucket_span
+from termflow.plans.running import DEFAULT_BUCKET_WIDTH
 from termflow.sources.objects import ObjectStore
 from termflow.streaming.state import BatchTable, CarriedTotals
 
@@ -167,9 +167,7 @@ class TermFrequencyStream:
             )
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
             records = valid.select("seq", "key")
-            ranks = sc.document_ranks(
-                records, self.width, n_before, cache, single_bucket=bucket_span(records, "seq", self.width) <= 1
-            )
+            ranks = sc.document_ranks(records, self.width, n_before, cache)
             rows = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq")
             BatchTable(spark, f"{self.out}/term-frequencies").write(
                 rows.select("seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"),

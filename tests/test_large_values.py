@@ -49,4 +49,4 @@ def test_positions_of_many_rows_are_unique_and_in_order(spark):
 def test_rows_of_the_null_group_are_counted_at_any_bucket_width(spark):
     rows = spark.createDataFrame([("a", 1), (None, 2), (None, 9)], "g string, seq long")
     count = lambda **options: sorted((r.seq, r.n) for r in running_count(rows, ["g"], "seq", "n", **options).collect())
-    assert count(width=2) == count(single_bucket=True) == [(1, 1), (2, 1), (9, 2)]
+    assert count(width=2) == count() == [(1, 1), (2, 1), (9, 2)]
