@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ PART_ROWS = 2000
 
 
 def near_vectors(
-    vectors: DataFrame, cosine: float = 0.95, tables: int = 24, projections: int = 14, width: float = 2.0
+    vectors: DataFrame, cosine: float = 0.95, tables: int = 165, projections: int = 20, width: float = 2.0
 ) -> DataFrame:
     """Links and component of each vector: ``vec_id, n_links, component_id, kept``.
 
@@ -28,8 +29,9 @@ def near_vectors(
 
     Each of ``tables`` hash tables cuts ``projections`` random Gaussian projections of the
     normalised vector into steps of ``width``. Vectors that share a bucket of any table are
-    compared. With the defaults that is 98 in 100 pairs of cosine 0.95, and 9,999 in 10,000 of
-    cosine 0.98. A pair counts only in its first common table.
+    compared. With the defaults about one pair in 100,000 of cosine 0.95 shares none, and far fewer
+    of higher cosines. Many projections keep unlike vectors apart, so more tables cost little
+    comparing. A pair counts only in its first common table.
 
     Equal vectors form a class and are compared once. Vectors that are null, zero, or hold null
     or non-finite components link with nothing, and neither do vectors of different lengths.
@@ -47,11 +49,11 @@ def near_vectors(
     )
     classes = saved(_hashed(classes, tables, projections, width), "near-vectors")
     members = classes.select("id", F.lit(0).alias("bytes"), F.explode("codes").alias("bucket"))
-    met = meetings(members, classes.select("id", "copies", "embedding", "codes"), PART_ROWS)
+    met = meetings(members, classes.select("id", "copies", "embedding"), PART_ROWS)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches):
-            rows = linked(table, cosine)
+            rows = linked(table, cosine, tables, projections, width)
             if len(rows[0]):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in rows], ["id", "links", "other"])
 
@@ -74,6 +76,27 @@ def unit_rows(embeddings: pa.Array, length: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+@lru_cache(maxsize=4)
+def _axes(length: int, tables: int, projections: int, width: float) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng([17, length])
+    return random.standard_normal((length, tables * projections)), random.uniform(0, width, tables * projections)
+
+
+def buckets(unit: np.ndarray, tables: int, projections: int, width: float) -> np.ndarray:
+    """The bucket of each normalised vector in each table. Its last 16 bits are the table's number."""
+    axes, shifts = _axes(unit.shape[1], tables, projections, width)
+    number = np.arange(tables, dtype=np.uint64)
+    found = np.zeros((len(unit), tables), np.uint64)
+    for at in range(0, len(unit), 256):
+        steps = np.floor((unit[at : at + 256] @ axes + shifts) / width)
+        steps = steps.astype(np.int64).astype(np.uint64).reshape(-1, tables, projections)
+        key = np.tile(mix(number + np.uint64(unit.shape[1] << 20)), (len(steps), 1))
+        for k in range(projections):
+            key = mix(key + steps[:, :, k])
+        found[at : at + 256] = key << np.uint64(16) | number
+    return found.view(np.int64)
+
+
 def _hashed(classes: DataFrame, tables: int, projections: int, width: float) -> DataFrame:
     """Add ``codes``: the vector's bucket in each table. No two tables share a bucket."""
 
@@ -81,33 +104,26 @@ def _hashed(classes: DataFrame, tables: int, projections: int, width: float) ->
         for batch in batches:
             embeddings = batch.column("embedding")
             lengths = np.diff(embeddings.offsets.to_numpy())
-            codes = np.zeros((len(batch), tables), np.uint64)
+            codes = np.zeros((len(batch), tables), np.int64)
             for length in np.unique(lengths).tolist():
                 own = np.flatnonzero(lengths == length)
-                random = np.random.default_rng([17, length])
-                axes = random.standard_normal((length, tables * projections))
-                shifts = random.uniform(0, width, tables * projections)
-                steps = np.floor((unit_rows(embeddings.take(pa.array(own)), length) @ axes + shifts) / width)
-                steps = steps.astype(np.int64).astype(np.uint64).reshape(len(own), tables, projections)
-                key = np.tile(mix(np.arange(tables, dtype=np.uint64) + np.uint64(length << 20)), (len(own), 1))
-                for k in range(projections):
-                    key = mix(key + steps[:, :, k])
-                codes[own] = key
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, codes.size + 1, tables), pa.int32()), pa.array(codes.view(np.int64).ravel()))
+                codes[own] = buckets(unit_rows(embeddings.take(pa.array(own)), length), tables, projections, width)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, codes.size + 1, tables), pa.int32()), pa.array(codes.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "codes"])
 
     schema = "key1 long, key2 long, id long, copies long, embedding array<double>, codes array<long>"
     return classes.mapInArrow(code, schema)
 
 
-def linked(table: pa.Table, cosine: float) -> tuple[list[int], list[int], list[int]]:
+def linked(
+    table: pa.Table, cosine: float, tables: int, projections: int, width: float
+) -> tuple[list[int], list[int], list[int]]:
     """Per linked vector of one group: id, links not seen in an earlier table, id that stands for its links."""
     table = table.combine_chunks()
     ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
     embeddings = table.column("embedding").chunk(0)
     unit = unit_rows(embeddings, len(embeddings[0]))
-    codes = table.column("codes").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
-    earlier = codes[:, : int(np.flatnonzero(codes[0] == table.column("bucket")[0].as_py())[0])]
+    earlier = None
     part, both = table.column("part").to_numpy(), table.column("low")[0] != table.column("high")[0]
     counts, group = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for at in range(0, len(ids), 256):
@@ -117,6 +133,10 @@ def linked(table: pa.Table, cosine: float) -> tuple[list[int], list[int], list[i
         if both:
             fresh &= part[i] != part[j]
         i, j = i[fresh], j[fresh]
+        if not len(i):
+            continue
+        if earlier is None:  # hashed anew, as few groups have links and codes are longer than vectors
+            earlier = buckets(unit, tables, projections, width)[:, : table.column("bucket")[0].as_py() & 0xFFFF]
         for code in earlier.T:
             fresh = code[i] != code[j]
             i, j = i[fresh], j[fresh]

@@ -82,6 +82,18 @@ def test_links_of_vectors_match_a_comparison_of_all_pairs(spark):
     close = lambda a, b: a != b and a in unit and b in unit and len(unit[a]) == len(unit[b]) and abs(unit[a] @ unit[b]) >= 0.95 and np.sign(max(rows[a])) == np.sign(max(rows[b])) and float(np.dot(np.array(rows[a]) / np.abs(rows[a]).max(), np.array(rows[b]) / np.abs(rows[b]).max())) > 0
     ids = sorted(rows | odd)
     vectors = spark.createDataFrame([(i, v, 1) for i, v in (rows | odd).items()], "vec_id long, embedding array<double>, part int")
-    got = near_vectors(vectors, tables=40).collect()
+    got = near_vectors(vectors).collect()
     assert {r.vec_id: r.n_links for r in got} == {i: sum(map(bool, (close(i, j) for j in ids))) for i in ids}
     assert {r.vec_id: r.component_id for r in got} == components(ids, close)
+
+
+def test_pairs_at_the_threshold_are_linked(spark):
+    rng = np.random.default_rng(3)
+    first, other = rng.standard_normal((2, 1000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.950001 * first + np.sqrt(1 - 0.950001**2) * other
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 1000 for r in got) and len(got) == 2000
