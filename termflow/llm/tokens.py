@@ -22,17 +22,17 @@ def vocabulary(path: str | None = None) -> bytes:
 
 
 def encoding(content: bytes) -> tiktoken.Encoding:
-    """The encoder of a vocabulary, built once per process. Special tokens are plain text to it.
+    """The encoder of a vocabulary, built once per process. It knows the special tokens of the file.
 
     Merges of such a vocabulary are ranked by the ids of what they make.
     """
     name = hashlib.sha256(content).hexdigest()
     if name not in _encodings:
         model = json.loads(content)
-        special = {t["id"] for t in model["added_tokens"]}
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
         byte = {c: b for b, c in _byte_letters().items()}
-        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if i not in special}
-        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     return _encodings[name]
 
 
@@ -44,6 +44,9 @@ def _byte_letters() -> dict[int, str]:
 
 
 def encode(encoder: tiktoken.Encoding, text: str, end: int | None = None) -> np.ndarray:
-    """Token ids of a whole text as unsigned 32-bit numbers, then ``end`` if given."""
-    ids = encoder.encode_to_numpy(text, disallowed_special=())
+    """Token ids of a whole text as unsigned 32-bit numbers, then ``end`` if given.
+
+    A special token written in the text gets its one id.
+    """
+    ids = encoder.encode_to_numpy(text, allowed_special="all")
     return ids if end is None else np.append(ids, np.uint32(end))

@@ -21,7 +21,6 @@ def test_packed_sequences_hold_every_document_whole(spark):
     packed = pack(pieces, capacity=64)
     rows = packed.collect()
     coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coder.encode_special_tokens = True
     for doc, text in texts.items():
         own = sorted((r for r in rows if r.doc_id == doc), key=lambda r: r.piece)
         assert [i for r in own for i in r.ids] == coder.encode(text or "", add_special_tokens=False).ids + [2]
