@@ -17,13 +17,13 @@ from termflow.llm.tokens import encode, encoding
 SLICES = 64
 
 
-def token_pieces(docs: DataFrame, content: bytes, capacity: int = 1024, end: int = 2, with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, content: bytes, capacity: int = 1024, end: int = 2) -> DataFrame:
     """Tokenize whole documents and cut those longer than ``capacity``.
 
     ``content`` is the vocabulary file's, and ``end`` the id after each document. All pieces
     of a cut document but the first are full. Columns: ``doc_id``, ``piece`` from 0, ``start``
-    (ids before it), ``length``, ``ids_crc32`` (of the little-endian unsigned 32-bit ids) and,
-    if asked for, ``ids``. A null text counts as empty and has the end id alone.
+    (ids before it), ``length``, ``ids_crc32`` (of the little-endian unsigned 32-bit ids) and
+    ``ids``. A null text counts as empty and has the end id alone.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,28 +36,26 @@ def token_pieces(docs: DataFrame, content: bytes, capacity: int = 1024, end: int
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for number, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
                     own = ids[lo:hi]
-                    rows.append((doc, number, lo, hi - lo, zlib.crc32(own.tobytes()), own.view(np.int32) if with_ids else None))
+                    rows.append((doc, number, lo, hi - lo, zlib.crc32(own.tobytes()), own.view(np.int32)))
                 held += len(ids)
-                if with_ids and held > 1 << 20:
-                    yield _batch(rows, with_ids)
+                if held > 1 << 20:
+                    yield _batch(rows)
                     rows, held = [], 0
             if rows:
-                yield _batch(rows, with_ids)
+                yield _batch(rows)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(pieces, schema)
 
 
-def _batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
     *columns, ids = zip(*rows)
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    if with_ids:
-        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        arrays, names = [*arrays, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], [*names, "ids"]
-    return pa.RecordBatch.from_arrays(arrays, names)
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))))
+    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -98,16 +96,43 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return ranked.mapInArrow(place, schema)
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its token ids in order, and the documents that they come from."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+def sequences(packed: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """One row per sequence: its token ids in order, and the documents that they come from.
+
+    ``others`` are columns of the pieces to keep with the documents.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", *others, "ids")))
+    kept = ", ".join(f"p.{name}" for name in ("doc_id", "piece", "offset", "length", *others))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
         F.flatten("parts.ids").alias("input_ids"),
-        F.expr("transform(parts, p -> struct(p.doc_id, p.piece, p.offset, p.length))").alias("documents"),
+        F.expr(f"transform(parts, p -> struct({kept}))").alias("documents"),
     )
 
 
+def placed_pieces(made: DataFrame) -> DataFrame:
+    """Where each piece lies, with the checksum of the ids that its sequence holds there.
+
+    ``made`` are sequences that keep ``start``. Columns: ``doc_id``, ``piece``, ``start``,
+    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, documents = batch.column("input_ids"), batch.column("documents")
+            ids, first = held.flatten().to_numpy(), held.offsets.to_numpy()
+            row = np.repeat(np.arange(len(batch)), np.diff(documents.offsets.to_numpy()))
+            doc, piece, offset, length, start = documents.flatten().flatten()
+            low = first[row] - first[0] + offset.to_numpy()
+            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(low, low + length.to_numpy())]
+            sequence = batch.column("sequence_id").take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([doc, piece, start, length, pa.array(sums, pa.int64()), sequence, offset], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return made.select("sequence_id", "input_ids", "documents").mapInArrow(read, schema)
+
+
 def fullest_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
     """Minimum bin slack over a histogram of lengths: ``(times, lengths)`` of each kind of bin.
 

@@ -6,9 +6,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from termflow.llm.packing import fullest_bins, pack, sequences, token_pieces
+from termflow.llm.packing import fullest_bins, pack, placed_pieces, sequences, token_pieces
 from termflow.llm.tokens import vocabulary
 
 
@@ -36,6 +37,18 @@ def test_packed_sequences_hold_every_document_whole(spark):
     assert len(made) <= -(-sum(r.length for r in rows) // 64) + 1
 
 
+def test_checksums_are_of_the_ids_in_the_sequences(spark):
+    docs = spark.createDataFrame([(i, "the of " * (i * 7 % 90)) for i in range(40)] + [(None, "x")], "doc_id long, text string")
+    pieces = token_pieces(docs, vocabulary(), capacity=64).persist()
+    key = lambda r: (r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32)
+    expected = sorted(map(key, pieces.collect()))
+    made = sequences(pack(pieces.withColumn("ids_crc32", F.lit(0)), capacity=64), others=("start",)).persist()
+    rows = placed_pieces(made).collect()
+    assert sorted(map(key, rows)) == expected
+    held = {s.sequence_id: s.input_ids for s in made.collect()}
+    assert all(r.ids_crc32 == zlib.crc32(np.array(held[r.sequence_id][r.offset : r.offset + r.length], "<u4").tobytes()) for r in rows)
+
+
 def test_pack_handles_repeated_rows_and_no_rows(spark):
     pieces = token_pieces(spark.createDataFrame([(1, "a b")] * 5 + [(None, "c")], "doc_id long, text string"), vocabulary())
     rows = pack(pieces.persist()).collect()
