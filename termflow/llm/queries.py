@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termflow.llm.lexical_search import index_signatures, search
 from termflow.llm.near_documents import near_copies
 from termflow.llm.near_vectors import near_vectors
 from termflow.llm.packing import pack, placed_pieces, sequences, token_pieces
+from termflow.llm.phrases import collocations, phrase_counts
 from termflow.llm.pieces import encode_pieces, piece_model
 from termflow.llm.quality import quality
 from termflow.llm.repeats import remove_repeats
@@ -75,3 +77,14 @@ def secrets_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Chance that each document is toxic, learned from the labelled ones."""
     return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def collocations_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most firmly."""
+    return collocations(saved(phrase_counts(_table(spark, folder, "documents"), at_least=30), "phrases"), top=2000)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    docs = _table(spark, folder, "documents")
+    return search(saved(index_signatures(docs), "search"), docs, _table(spark, folder, "benchmark"), top=20)

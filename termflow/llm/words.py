@@ -13,10 +13,10 @@ import pyarrow as pa
 # Bytes hashed at a time: bounds the working memory, whatever a text's length.
 SEGMENT_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 64, 256, dtype=np.uint64)
@@ -61,15 +61,18 @@ class TextBatch:
             yield first, last
             first = last
 
-    def words(self, first: int, last: int, lower: bool = False) -> "Words":
-        """The words of texts ``first`` to ``last`` (exclusive), in order."""
+    def words(self, first: int, last: int, lower: bool = False, gaps: np.ndarray = SPACE) -> "Words":
+        """The words of texts ``first`` to ``last`` (exclusive), in order.
+
+        ``gaps`` marks the byte values between words. It must leave out those over 127.
+        """
         starts, ends, hashes = [], [], []
         at, stop = int(self.offsets[first]), int(self.offsets[last])
         cuts = self.offsets[first + 1 : last]
         while at < stop:
-            upto = self._segment_end(at, stop)
+            upto = self._segment_end(at, stop, gaps)
             inner = cuts[(cuts > at) & (cuts < upto)] - at
-            s, e, h = _hashed(self.data[at:upto], inner, lower)
+            s, e, h = _hashed(self.data[at:upto], inner, lower, gaps)
             starts.append(s + at), ends.append(e + at), hashes.append(h)
             at = upto
         if not starts:
@@ -78,11 +81,11 @@ class TextBatch:
         start = np.concatenate(starts)
         return Words(start, np.concatenate(ends), np.concatenate(hashes), np.searchsorted(start, self.offsets[first : last + 1]))
 
-    def _segment_end(self, at: int, stop: int) -> int:
-        """Where a segment from ``at`` ends: at white space or a text's end, so that no word is cut."""
+    def _segment_end(self, at: int, stop: int, gaps: np.ndarray) -> int:
+        """Where a segment from ``at`` ends: at a gap or a text's end, so that no word is cut."""
         end = at + SEGMENT_BYTES
         while end < stop:
-            spaces = np.flatnonzero(_SPACE[self.data[end : min(end + SEGMENT_BYTES, stop)]])
+            spaces = np.flatnonzero(gaps[self.data[end : min(end + SEGMENT_BYTES, stop)]])
             bound = self.offsets[np.searchsorted(self.offsets, end)]
             if len(spaces):
                 return int(min(end + spaces[0], bound))
@@ -103,7 +106,7 @@ _POWER = _powers(_BASE, SEGMENT_BYTES)
 _BACK = _powers(pow(_BASE, -1, 1 << 64), SEGMENT_BYTES)
 
 
-def _hashed(data: np.ndarray, cuts: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed(data: np.ndarray, cuts: np.ndarray, lower: bool, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of the words of ``data``; texts begin at ``cuts``.
 
     A word's hash is the polynomial of its byte codes: the difference of two prefix
@@ -113,8 +116,8 @@ def _hashed(data: np.ndarray, cuts: np.ndarray, lower: bool) -> tuple[np.ndarray
     if len(data) > len(_POWER):
         _POWER, _BACK = _powers(_BASE, len(data)), _powers(pow(_BASE, -1, 1 << 64), len(data))
     if lower:
-        data = _LOWER[data]
-    in_word = ~_SPACE[data]
+        data = LOWER[data]
+    in_word = ~gaps[data]
     begins, stops = in_word.copy(), in_word.copy()
     begins[1:] &= ~in_word[:-1]
     stops[:-1] &= ~in_word[1:]
