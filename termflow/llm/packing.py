@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termflow.llm.storage import saved
-from termflow.llm.tokens import encode, encoding
-
-# Ranges of ids in which the pieces of one length are counted separately.
-SLICES = 64
+from termflow.llm.tokens import Encoder
 
 
 def token_pieces(docs: DataFrame, content: bytes, capacity: int = 1024, end: int = 2) -> DataFrame:
@@ -27,12 +24,12 @@ def token_pieces(docs: DataFrame, content: bytes, capacity: int = 1024, end: int
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(content)
+        encoder = Encoder(content)
         for batch in batches:
             rows: list[tuple] = []
             held = 0
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encode(encoder, text.as_py() or "", end)
+                ids = encoder.encode(text.as_py() or "", end)
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for number, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
                     own = ids[lo:hi]
@@ -66,9 +63,11 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     there are. They decide which lengths share a sequence, and how often. Pieces then take the
     places of their length in the order of their ids. An empty table stays empty.
 
+    Pieces of one length are counted and ranked in as many slices as a shuffle has partitions.
     ``pieces`` is read twice, so it should be a stored table.
     """
-    slice_ = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES)).alias("slice")
+    slices = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_ = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).alias("slice")
     counted = pieces.groupBy("length", slice_).agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     before = saved(counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "packing")
@@ -96,18 +95,27 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     return ranked.mapInArrow(place, schema)
 
 
-def sequences(packed: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
-    """One row per sequence: its token ids in order, and the documents that they come from.
+def sequences(pieces: DataFrame, capacity: int = 1024, others: tuple[str, ...] = ()) -> DataFrame:
+    """Pack pieces: one row per sequence, with its token ids in order and the documents they come from.
 
-    ``others`` are columns of the pieces to keep with the documents.
+    Columns: ``sequence_id``, ``input_ids`` and ``documents``. ``others`` are columns of the pieces
+    to keep with the documents. A full piece is a sequence by itself, and isn't shuffled.
+    ``pieces`` is read three times, so it should be a stored table.
     """
+    names = ("doc_id", "piece", "offset", "length", *others)
+    full = pieces.where(F.col("length") == capacity).withColumn("offset", F.lit(0).cast("long"))
+    alone = full.select(
+        (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.col("ids").alias("input_ids"), F.array(F.struct(*names)).alias("documents")
+    )
+    packed = pack(pieces.where(F.col("length") < capacity), capacity)
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", *others, "ids")))
-    kept = ", ".join(f"p.{name}" for name in ("doc_id", "piece", "offset", "length", *others))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    kept = ", ".join(f"p.{name}" for name in names)
+    joined = packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",
         F.flatten("parts.ids").alias("input_ids"),
         F.expr(f"transform(parts, p -> struct({kept}))").alias("documents"),
     )
+    return alone.union(joined)
 
 
 def placed_pieces(made: DataFrame) -> DataFrame:

@@ -161,8 +161,8 @@ def quality(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``quality`` keeps, with all their columns."""
-    measured = docs.select(measures(F.col("text")).alias("m"))
+    document = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    measured = saved(docs.select(document, measures(F.col("text")).alias("m")), "quality")
     cast = votes(F.col("m"))
     model = fit(measured.where(~base_failed(F.col("m"))).select(*(v.alias(k) for k, v in cast.items())), list(cast))
-    own = measures(docs["text"])
-    return docs.where(let(own, lambda m: ~base_failed(m) & (model.posterior(votes(m)) >= 0.5)))
+    return measured.where(~base_failed(F.col("m")) & (model.posterior(cast) >= 0.5)).select("document.*")

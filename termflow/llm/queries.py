@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termflow.llm.lexical_search import index_signatures, search
 from termflow.llm.near_documents import near_copies
 from termflow.llm.near_vectors import near_vectors
-from termflow.llm.packing import pack, placed_pieces, sequences, token_pieces
+from termflow.llm.packing import placed_pieces, sequences, token_pieces
 from termflow.llm.phrases import collocations, phrase_counts
 from termflow.llm.pieces import encode_pieces, piece_model
 from termflow.llm.quality import quality
@@ -35,7 +35,7 @@ def near_vectors_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     pieces = token_pieces(_table(spark, folder, "documents"), vocabulary(), capacity=1024, end=2)
-    return placed_pieces(sequences(pack(saved(pieces, "packing"), capacity=1024), others=("start",)))
+    return placed_pieces(sequences(saved(pieces, "packing"), capacity=1024, others=("start",)))
 
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:

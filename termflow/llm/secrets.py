@@ -56,37 +56,51 @@ def matches(text: Column, kind: str) -> Column:
 
 
 def find_secrets(docs: DataFrame, owner: Column | None = None, repository: Column | None = None, widely: int = 3) -> DataFrame:
-    """Secrets of each document: ``doc_id, text_hash, base, suspected, examples``.
+    """Secrets of each document: ``doc_id, base, suspected, examples``.
 
     ``base`` has the matches of the plain patterns and ``suspected`` further credential-like
-    values that look live: ``start, end, kind, value``. The corpus decides: a value found in
-    repositories of ``widely`` owners or more is a widely copied example, any other is specific
-    to its owner. ``examples`` counts the document's base values that are such copies.
+    values that look live: ``start, end, kind, value``. The corpus decides: a value that ``widely`` owners
+    have is a widely copied example, and so is one of two owners or more in twice as many
+    repositories. Any other is specific to its owner. ``examples`` counts the document's base values that
+    are such copies.
 
     By default a row's ``source`` is its repository, and the part before a ``/`` the owner.
     Null and empty texts have no secrets. Every row gets a row; rows without a source count as
     one owner.
     """
-    source = F.coalesce(docs["source"].cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
-    repository = source if repository is None else repository
-    owner = F.split_part(source, F.lit("/"), F.lit(1)) if owner is None else owner
-    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    found = _matched(docs, F.col("doc_id").cast("long").alias("doc_id"), owner, repository)
+    return _judged(found, widely).select("doc_id", "base", "suspected", "examples")
+
+
+def _matched(docs: DataFrame, kept: Column, owner: Column | None = None, repository: Column | None = None) -> DataFrame:
+    """Stored matches of all patterns in each row, beside the column ``kept``."""
+    source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     joined = lambda kinds: F.sort_array(F.concat(*(matches(text, k) for k in kinds)))
-    found = saved(
+    return saved(
         docs.select(
-            docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("row"),
-            owner.alias("owner"), repository.alias("repository"), joined(KINDS).alias("base"), joined(SUSPECTED).alias("suspected"),
+            kept, F.monotonically_increasing_id().alias("row"),
+            (F.split_part(source, F.lit("/"), F.lit(1)) if owner is None else owner).alias("owner"),
+            (source if repository is None else repository).alias("repository"),
+            joined(KINDS).alias("base"), joined(SUSPECTED).alias("suspected"),
         ),
         "secrets",
     )
+
+
+def _judged(found: DataFrame, widely: int, among: Column | None = None) -> DataFrame:
+    """Take widely copied values out of ``suspected``, in all rows or those ``among`` marks."""
     values = found.select("row", "owner", "repository", F.explode(F.concat("base", "suspected")).alias("m"))
     values = values.select("row", "owner", "repository", F.sha2("m.value", 256).alias("hash"))
     spread = values.groupBy("hash", "owner", "repository").agg(F.count(F.lit(1)).alias("n"))
-    spread = spread.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories")).groupBy("hash").agg(F.count(F.lit(1)).alias("owners"))
-    copied = values.join(spread.where(F.col("owners") >= widely), "hash").groupBy("row").agg(F.collect_set("hash").alias("copied"))
+    spread = spread.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+    spread = spread.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    examples = spread.where((F.col("owners") >= widely) | ((F.col("owners") > 1) & (F.col("repositories") >= 2 * widely)))
+    copied = values.join(examples, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied"))
     example = lambda m: F.array_contains(F.coalesce("copied", F.array().cast("array<string>")), F.sha2(m["value"], 256))
-    return found.join(copied, "row", "left").select(
-        "doc_id", "text_hash", "base",
+    asked = found if among is None else found.where(among)
+    return asked.join(copied, "row", "left").select(
+        *(c for c in found.columns if c != "suspected"),
         F.filter("suspected", lambda m: ~example(m)).alias("suspected"),
         F.size(F.filter("base", example)).cast("long").alias("examples"),
     )
@@ -99,20 +113,30 @@ def spans_text(found: Column) -> Column:
     return F.array_join(F.transform(ordered, lambda m: F.concat_ws(":", F.get(names, m["kind"]), m["start"], m["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def masked(text: Column, found: Column, mask: str) -> Column:
+    """``text`` with the value of each match replaced by ``mask``. Values that overlap become one mask."""
+    spans = F.sort_array(F.transform(found, lambda m: F.struct((m["end"] - F.char_length(m["value"])).alias("start"), m["end"].alias("end"))))
+    part = lambda start, end: text.substr((start + 1).cast("int"), (end - start).cast("int"))
+    before = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).cast("long").alias("at"))
+    cut = lambda done, span: F.struct(
+        F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(part(done["at"], span["start"]), F.lit(mask)))).alias("parts"),
+        F.greatest(done["at"], span["end"]).alias("at"),
+    )
+    return F.aggregate(spans, before, cut, lambda done: F.concat(F.array_join(done["parts"], ""), part(done["at"], F.char_length(text))))
+
+
+def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", widely: int = 3) -> DataFrame:
     """``docs`` with every secret value in ``text`` replaced by ``mask``, and ``n_chars`` recounted.
 
-    Base matches always go. Suspected values go if they look live. A text without secrets, a
-    null text and all other columns stay as they are.
+    Base matches always go, and suspected values if they look live. The same characters elsewhere in the text
+    stay, and so do all other columns, a text without secrets, and a null text. Only texts with
+    suspected values are shuffled.
     """
-    found = find_secrets(docs).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
-        F.array_distinct(F.transform(F.concat("base", "suspected"), lambda m: m["value"])).alias("_values"),
-    )
-    found = found.where(F.size("_values") > 0).groupBy("_doc", "_hash").agg(F.first("_values").alias("_values"))
-    same = docs["doc_id"].cast("long").eqNullSafe(found["_doc"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["_hash"])
-    # The longest first, so that no value is left half masked by one inside it.
-    longest = F.sort_array(F.transform("_values", lambda v: F.struct(F.char_length(v).alias("n"), v.alias("v"))), asc=False)
-    clean = F.when(F.col("_values").isNull(), docs["text"]).otherwise(F.aggregate(longest, docs["text"], lambda t, v: F.replace(t, v["v"], F.lit(mask))))
-    changed = {"text": clean, "n_chars": F.coalesce(F.when(F.col("_values").isNotNull(), F.char_length(clean).cast("long")), docs["n_chars"])} if "n_chars" in docs.columns else {"text": clean}
-    return docs.join(found, same, "left").select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    found = _matched(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    suspicious = F.size("suspected") > 0
+    settled = found.where(~suspicious).select("document", "base")
+    settled = settled.union(_judged(found, widely, suspicious).select("document", F.concat("base", "suspected")))
+    own = {c: F.col("document").getField(c) for c in docs.columns}
+    text = masked(own["text"], F.col("base"), mask)
+    changed = {"text": text} | ({"n_chars": F.char_length(text).cast("long")} if "n_chars" in own else {})
+    return settled.select(*(F.when(F.size("base") > 0, changed[c]).otherwise(x).alias(c) if c in changed else x.alias(c) for c, x in own.items()))

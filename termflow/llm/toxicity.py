@@ -115,12 +115,19 @@ def measure(docs: DataFrame, learned: set[str]) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    """Trees and their calibration. Without trees, every text has the ``share`` of toxic ones."""
+
+    trees: GBTClassificationModel | None
+    calibration: IsotonicRegressionModel | None
+    share: float = 0.0
 
     def score(self, measured: DataFrame) -> DataFrame:
         """Add ``score``, the chance that a text is toxic, to a table with the feature columns."""
+        if self.trees is None:
+            return measured.withColumn("score", F.lit(self.share))
         raw = _raw(self.trees, measured)
+        if self.calibration is None:
+            return raw.withColumnRenamed("_raw", "score")
         return self.calibration.transform(raw).withColumn("score", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))).drop("_raw")
 
 
@@ -138,6 +145,9 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Toxicity
 
     Rows of ``part`` 0 calibrate and the others grow the trees, so the calibration sees scores
     of texts that the trees have not. More than ``max_rows`` rows are sampled evenly.
+
+    Without rows that calibrate, the trees' own estimate is the score. Without rows that grow
+    trees, all texts get the share of toxic ones among the labelled, and 0 if there are none.
     """
     n = labelled.count()
     if n > max_rows:
@@ -145,9 +155,14 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Toxicity
     grower = GBTClassifier(
         featuresCol="_features", labelCol="label", maxIter=20, maxDepth=4, stepSize=0.3, seed=1
     )
-    trees = grower.fit(_assembled(labelled.where("part != 0")))
+    growing, calibrating = labelled.where("part != 0"), labelled.where("part = 0")
+    if growing.isEmpty():
+        return ToxicityModel(None, None, calibrating.agg(F.avg("label")).first()[0] or 0.0)
+    trees = grower.fit(_assembled(growing))
+    if calibrating.isEmpty():
+        return ToxicityModel(trees, None)
     calibration = IsotonicRegression(featuresCol="_raw", labelCol="label", predictionCol="score")
-    return ToxicityModel(trees, calibration.fit(_raw(trees, labelled.where("part = 0"))))
+    return ToxicityModel(trees, calibration.fit(_raw(trees, calibrating)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
@@ -156,7 +171,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFr
     Labels (``doc_id, toxic``) are learned only from rows whose crc32 of the doc_id, written as
     text, is no multiple of ``folds``. The others are held out for measuring. Labels that are
     null are skipped, and a document labelled twice counts twice. Null and empty texts get the
-    score of a text without any features. Every row gets a row.
+    score of a text without any features. Every row gets a row, also with few labels or none: see
+    ``fit_toxicity``.
     """
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     known = labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termflow.llm.packing import fullest_bins, pack, placed_pieces, sequences, token_pieces
-from termflow.llm.tokens import vocabulary
+from termflow.llm.tokens import Encoder, vocabulary
 
 
 def test_packed_sequences_hold_every_document_whole(spark):
@@ -28,7 +28,8 @@ def test_packed_sequences_hold_every_document_whole(spark):
         assert all(r.length == 64 for r in own[1:])
         assert [r.start for r in own] == [sum(x.length for x in own[:k]) for k in range(len(own))]
     assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in rows)
-    made = sequences(packed).collect()
+    made = sequences(pieces, capacity=64).collect()
+    assert len({s.sequence_id for s in made}) == len(made)
     assert sum(len(s.input_ids) for s in made) == sum(r.length for r in rows)
     assert all(len(s.input_ids) <= 64 for s in made)
     for s in made:
@@ -42,7 +43,7 @@ def test_checksums_are_of_the_ids_in_the_sequences(spark):
     pieces = token_pieces(docs, vocabulary(), capacity=64).persist()
     key = lambda r: (r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32)
     expected = sorted(map(key, pieces.collect()))
-    made = sequences(pack(pieces.withColumn("ids_crc32", F.lit(0)), capacity=64), others=("start",)).persist()
+    made = sequences(pieces.withColumn("ids_crc32", F.lit(0)), capacity=64, others=("start",)).persist()
     rows = placed_pieces(made).collect()
     assert sorted(map(key, rows)) == expected
     held = {s.sequence_id: s.input_ids for s in made.collect()}
@@ -54,6 +55,15 @@ def test_pack_handles_repeated_rows_and_no_rows(spark):
     rows = pack(pieces.persist()).collect()
     assert len({(r.sequence_id, r.offset) for r in rows}) == 6
     assert pack(pieces.where("false")).count() == 0
+    assert sequences(pieces.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    " " * 1_000_000, "a" + " " * 20_000 + "b", "\n " * 10_000 + "!", "x" + "\t" * 15_000 + "<|endoftext|>", "\u3000" * 12_000 + "\x1cé",
+])  # made up
+def test_long_blanks_have_the_tokenizers_ids(text):
+    coder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert Encoder(vocabulary()).encode(text).tolist() == coder.encode(text, add_special_tokens=False).ids
 
 
 def best_fit_decreasing(lengths, capacity):
