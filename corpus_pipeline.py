@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termflow.llm.near_documents import near_copies
-from termflow.llm.packing import pack, sequences, token_pieces
+from termflow.llm.packing import sequences, token_pieces
 from termflow.llm.quality import keep_good
 from termflow.llm.repeats import remove_repeats
 from termflow.llm.secrets import redact_secrets
@@ -31,10 +31,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 20 words and more that occur earlier. A document that loses all its words goes."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeats(docs, window=20, spacing=True, carry=others)
-    left = cut.where("n_removed < n_words or n_words = 0").withColumn("n_chars", F.char_length("text").cast("long"))
-    return left.select(*docs.columns)
+    # Numbered names, so that no column of the table clashes with the counts.
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    named = docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(name) for c, name in others.items()))
+    cut = remove_repeats(named, window=20, spacing=True, carry=tuple(others.values()))
+    made = {c: F.col(name) for c, name in others.items()} | {"n_chars": F.char_length("text").cast("long")}
+    return cut.where("n_removed < n_words or n_words = 0").select(*(made.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +46,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of training sequences of 1024 tokens, and the documents in each."""
-    return sequences(pack(saved(token_pieces(docs, vocabulary()), "packing")))
+    return sequences(saved(token_pieces(docs, vocabulary()), "packing"))
 
 
 STAGES = [
