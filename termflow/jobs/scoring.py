@@ -160,7 +160,7 @@ def term_frequency_output(spark: SparkSession, tables_dir: str) -> DataFrame:
         valid = _valid(spark, tables_dir)
         records = valid.select("seq", "key")
         ranks = sc.document_ranks(records, cache=cache)
-        out = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq").select(
+        out = tm.term_frequencies(tm.each_term(sc.attach_document_count(tm.listed_terms(valid), ranks))).select(
             "seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"
         )
         out.write.mode("overwrite").parquet(f"{run}/term-frequencies")

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.operators.terms import counted_terms, term_frequencies
+from termflow.operators.terms import each_term, listed_terms, term_frequencies
 from termflow.plans.cache import JobCache, keep
 from termflow.plans.running import DEFAULT_BUCKET_WIDTH, running_count, running_max
 
@@ -45,9 +45,10 @@ def document_ranks(
 
 
 def attach_document_count(rows: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Stamp each term row with its record's running document count (an as-of lookup
-    by seq). The record list is one small row per record, which AQE broadcasts when
-    it is small enough and joins by seq otherwise."""
+    """Stamp each record with its running document count (an as-of lookup by seq).
+
+    Stamp records before their terms become rows. The list of counts has one small row per
+    record, which AQE broadcasts when it is small enough and joins by seq otherwise."""
     return rows.join(ranks.select("seq", "document_count"), "seq")
 
 
@@ -92,8 +93,7 @@ def score_texts(
     """
     records = texts.select("seq", "key")
     ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache))
-    freqs = term_frequencies(counted_terms(texts))
-    stamped = attach_document_count(freqs, ranks)
+    stamped = term_frequencies(each_term(attach_document_count(listed_terms(texts), ranks)))
     with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache)
     rows = tf_idf(with_df).select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
     return Scored(records=ranks.select("seq", "key", "document_count"), rows=rows)

@@ -40,17 +40,29 @@ def spread(texts: DataFrame) -> DataFrame:
     return texts
 
 
-def counted_terms(texts: DataFrame, text_col: str = "text") -> DataFrame:
-    """(seq, key, term, term_count, largest) per record and distinct term.
+def listed_terms(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(seq, key, terms) per record: its distinct terms with their counts, and the largest count.
 
-    A record is one row, so its terms are counted inside that row; no shuffle is
-    needed. Texts without terms give no rows.
+    A record is one row, so its terms are counted inside that row; no shuffle is needed.
     """
     terms = spread(texts).select("seq", "key", extract_terms(text_col).alias("_terms"))
-    runs = terms.select("seq", "key", F.expr(_RUNS.format(terms="_terms")).alias("_runs"))
-    return runs.select("seq", "key", F.col("_runs.largest").cast("long").alias("largest"), F.explode("_runs.pairs").alias("_p")).select(
-        "seq", "key", "_p.term", "_p.term_count", "largest"
-    )
+    return terms.select("seq", "key", F.expr(_RUNS.format(terms="_terms")).alias("terms"))
+
+
+def each_term(listed: DataFrame) -> DataFrame:
+    """One row per record and distinct term: ``largest``, ``term`` and ``term_count`` in place of ``terms``.
+
+    Texts without terms give no rows. Terms are never null, and are marked so, which lets joins
+    on them keep their partitioning.
+    """
+    others = [c for c in listed.columns if c != "terms"]
+    rows = listed.select(*others, F.col("terms.largest").cast("long").alias("largest"), F.explode("terms.pairs").alias("_p"))
+    return rows.select(*others, "largest", F.coalesce("_p.term", F.lit("")).alias("term"), "_p.term_count")
+
+
+def counted_terms(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(seq, key, largest, term, term_count) per record and distinct term."""
+    return each_term(listed_terms(texts, text_col))
 
 
 def term_counts(counted: DataFrame) -> DataFrame:
@@ -59,7 +71,7 @@ def term_counts(counted: DataFrame) -> DataFrame:
 
 
 def term_frequencies(counted: DataFrame) -> DataFrame:
-    """(seq, key, term, term_count, tf), tf = term_count / the record's largest count."""
-    return counted.select("seq", "key", "term", "term_count", (F.col("term_count") / F.col("largest")).alias("tf"))
+    """Replace ``largest`` by tf = term_count / the record's largest count."""
+    return counted.withColumn("tf", F.col("term_count") / F.col("largest")).drop("largest")
 
 

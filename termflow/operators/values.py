@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termflow.functions.text import decode_utf8, utf8_bytes
+from termflow.plans.scratch import new_run_dir
 from termflow.sources.objects import ObjectStore
 from termflow.sources.schemas import DOCUMENT
 
@@ -33,14 +34,16 @@ def offload_payloads(
 ) -> DataFrame:
     """Replace binary ``payload_col`` by an offloaded value in ``out``.
 
-    Payloads over ``max_bytes`` are written to the store first (one job), so that every
+    Payloads over ``max_bytes`` are written to the store first, so that every
     pointer the returned frame holds names a stored object. A null payload gives
-    null size, inline and uri.
+    null size, inline and uri. The records are computed once and kept in the shared folder.
     """
     payload = F.col(payload_col)
     size = F.octet_length(payload).cast("long")
     large = size > F.lit(max_bytes)
-    with_uri = records.withColumn("_uri", F.when(large, payload_uri(base_uri, dataset, payload)))
+    kept = new_run_dir(records.sparkSession, "payloads")
+    records.withColumn("_uri", F.when(large, payload_uri(base_uri, dataset, payload))).write.parquet(kept)
+    with_uri = records.sparkSession.read.parquet(kept)
     store.put(with_uri.filter(F.col("_uri").isNotNull()).select(F.col("_uri").alias("uri"), payload.alias("content")))
     value = F.struct(
         F.when(~large, payload).alias("inline"),

@@ -38,7 +38,7 @@ def order_bucket(order: str, width: int) -> Column:
     """
     if width < 1:
         raise ValueError("bucket width must be at least 1")
-    return F.expr(f"cast(`{order}` as long) div {int(width)}")
+    return F.expr(f"coalesce(cast(`{order}` as long) div {int(width)}, 0)")
 
 
 def running_count(
@@ -75,9 +75,10 @@ def running_count(
             .withColumn(_BEFORE, F.col(_BEFORE) + F.coalesce(F.col("_start"), F.lit(0)))
             .drop("_start")
         )
+    # Most buckets have nothing before them, and without any offset Spark drops the join.
     return (
-        _join_groups(local, offsets, keys)
-        .withColumn(out, (F.col(_LOCAL) + F.col(_BEFORE)).cast("long"))
+        _join_groups(local, offsets.where(F.col(_BEFORE) > 0), keys, "left")
+        .withColumn(out, (F.col(_LOCAL) + F.coalesce(F.col(_BEFORE), F.lit(0))).cast("long"))
         .drop(_LOCAL, _BEFORE, _BUCKET, _SIZE)
     )
 
@@ -136,13 +137,17 @@ def _bucketed(df: DataFrame, keys: list[str], order_col: str, width: int) -> Dat
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, where null equals null: rows of the null group count like any others."""
+    """Join on ``keys``, where null equals null: rows of the null group count like any others.
+
+    Keys that can't be null are compared plainly, so that rows partitioned by them stay where they are.
+    """
     if not keys:
         return left.join(right, how=how) if how == "inner" else left.join(right, F.lit(True), how)
     renamed = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
     same = None
     for k in keys:
-        equal = F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+        other = F.col(f"_of_{k}")
+        equal = F.col(k).eqNullSafe(other) if left.schema[k].nullable else F.col(k) == other
         same = equal if same is None else same & equal
     return left.join(renamed, same, how).drop(*(f"_of_{k}" for k in keys))
 

@@ -11,13 +11,25 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from termflow.functions.uris import make_uri, split_uri_prefix, uri_bucket, uri_object_key
 from termflow.sources.schemas import STORE_OBJECTS
 
 _COLUMNS = [f.name for f in STORE_OBJECTS.fields]
+_PART = "part"
+
+
+def part_of_address(parts: int) -> Column:
+    """The part of the store that holds an object, told by its ``bucket`` and ``object_key``."""
+    return F.pmod(F.xxhash64("bucket", "object_key"), F.lit(parts)).cast("int")
+
+
+def lay_out(objects: DataFrame, path: str, parts: int) -> None:
+    """Write objects partitioned by address, for an ``ObjectStore`` with as many ``parts``."""
+    objects.withColumn(_PART, part_of_address(parts)).repartition(_PART).write.mode("append").partitionBy(_PART).parquet(path)
 
 
 class ObjectStore:
@@ -25,10 +37,14 @@ class ObjectStore:
 
     ``tables`` are Parquet paths holding objects; ``write_path``, when given, is the
     folder new objects are appended to (and is read as part of the store).
+
+    With ``parts``, all of them are partitioned by address, as ``lay_out`` does. Looking up
+    objects then reads only the partitions that their addresses fall into.
     """
 
-    def __init__(self, spark: SparkSession, tables: list[str], write_path: str | None = None):
+    def __init__(self, spark: SparkSession, tables: list[str], write_path: str | None = None, parts: int | None = None):
         self.spark = spark
+        self.parts = parts
         self.tables = list(tables)
         self.write_path = write_path
 
@@ -40,17 +56,28 @@ class ObjectStore:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(jpath):
             return None
-        return self.spark.read.schema(STORE_OBJECTS).parquet(self.write_path)
+        return self._read(self.write_path)
+
+    def _read(self, path: str) -> DataFrame:
+        schema = STORE_OBJECTS if self.parts is None else StructType([*STORE_OBJECTS.fields, StructField(_PART, IntegerType())])
+        return self.spark.read.schema(schema).parquet(path)
 
-    def objects(self) -> DataFrame:
-        """Every object of the store, with the store schema."""
-        parts = [self.spark.read.schema(STORE_OBJECTS).parquet(t) for t in self.tables]
+    def objects(self, among: DataFrame | None = None) -> DataFrame:
+        """Every object of the store, with the store schema.
+
+        ``among`` gives addresses (``bucket``, ``object_key``). Partitions without any of them are left out.
+        """
+        tables = [self._read(t) for t in self.tables]
         written = self._written()
         if written is not None:
-            parts.append(written)
-        if not parts:
+            tables.append(written)
+        if not tables:
             return self.spark.createDataFrame([], STORE_OBJECTS)
-        return reduce(lambda a, b: a.unionByName(b), parts).select(*_COLUMNS)
+        objects = reduce(lambda a, b: a.unionByName(b), tables)
+        if self.parts is not None and among is not None:
+            named = [r[_PART] for r in among.select(part_of_address(self.parts).alias(_PART)).distinct().collect()]
+            objects = objects.filter(F.col(_PART).isin(named))
+        return objects.select(*_COLUMNS)
 
     def list(self, prefix: str) -> DataFrame:
         """Every object whose URI starts with ``prefix``, at any depth, each once.
@@ -74,7 +101,8 @@ class ObjectStore:
         """
         keyed = df.withColumn("_b", uri_bucket(uri_col)).withColumn("_k", uri_object_key(uri_col))
         wanted = keyed.select("_b", "_k").filter(F.col("_b").isNotNull()).distinct()
-        objs = self.objects().select(
+        addresses = wanted.select(F.col("_b").alias("bucket"), F.col("_k").alias("object_key"))
+        objs = self.objects(addresses).select(
             F.col("bucket").alias("_b"),
             F.col("object_key").alias("_k"),
             F.col("content").alias(content_col),
@@ -102,7 +130,7 @@ class ObjectStore:
             )
             .dropDuplicates(["bucket", "object_key"])
         )
-        held = self.objects().select("bucket", "object_key")
+        held = self.objects(new).select("bucket", "object_key")
         new = new.join(held, ["bucket", "object_key"], "left_anti")
         rows = new.select(
             F.xxhash64("bucket", "object_key").alias("object_id"),
@@ -114,4 +142,7 @@ class ObjectStore:
             F.lit("application/octet-stream").alias("content_type"),
             "content",
         )
-        rows.write.mode("append").parquet(self.write_path)
+        if self.parts is None:
+            rows.write.mode("append").parquet(self.write_path)
+        else:
+            lay_out(rows, self.write_path, self.parts)

@@ -61,6 +61,8 @@ STORE_OBJECTS = StructType(
     ]
 )
 
+# The index as a stream keeps it: the seq is that of the record applied last.
+INDEX_ENTRIES = StructType([StructField("doc_key", StringType()), StructField("document", DOCUMENT), StructField("seq", LongType())])
 SEARCH_INDEX = StructType(
     [
         StructField("doc_key", StringType()),

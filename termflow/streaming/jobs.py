@@ -20,6 +20,9 @@ from termflow.operators import values as val
 from termflow.plans.cache import JobCache
 from termflow.plans.running import DEFAULT_BUCKET_WIDTH
 from termflow.sources.objects import ObjectStore
+from termflow.sources.records import union_inputs
+from termflow.sources.schemas import INDEX_ENTRIES
+from termflow.streaming.keyed import KeyedTable
 from termflow.streaming.scoring import StreamScorer
 from termflow.streaming.state import BatchTable, CarriedTotals
 
@@ -73,26 +76,49 @@ def final_latest_per_key(spark: SparkSession, out: str, value: str = "text") ->
     return ix.latest_per_key(spark.read.parquet(out), value)
 
 
-def final_index(index: DataFrame, spark: SparkSession, out: str) -> DataFrame:
-    """The search index with every streamed update merged in (greatest seq wins)."""
-    updates = final_latest_per_key(spark, out, "document")
-    return ix.upsert_by_seq(index, updates)
+def index_table(spark: SparkSession, path: str, index: DataFrame, keep_newer: bool = True, parts: int = 64) -> KeyedTable:
+    """The stored search index under ``path``, begun with the entries of ``index``.
 
+    With ``keep_newer``, a begun entry stays if its seq is not less than a record's. Otherwise any
+    record replaces it.
+    """
+    table = KeyedTable(spark, path, INDEX_ENTRIES, ["doc_key"], parts)
+    seq = F.col("seq") if keep_newer else F.lit(None).cast("long")
+    table.start(index.select("doc_key", "document", seq.alias("seq")))
+    return table
 
-def start_index_documents(records: DataFrame, out: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Index updates from a document stream; invalid records go to ``quarantine``."""
-    judged = records.withColumn("reason", rec.document_record_problem())
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with JobCache() as cache:
-            b = cache.keep(batch)
-            BatchTable(spark, quarantine).write(b.filter(F.col("reason").isNotNull()).select("seq", "topic", "reason"), batch_id)
-            good = b.filter(F.col("reason").isNull())
-            latest = good.groupBy("key").agg(F.max(F.struct("seq", "document")).alias("_b"))
-            BatchTable(spark, out).write(latest.select("key", "_b.seq", "_b.document"), batch_id)
+class IndexBatch:
+    """foreachBatch body of the index sink: merges a batch of document records into the stored index.
+
+    With a ``store``, records hold offloaded values, which are restored first. Records that can't be
+    restored, or lack a key, a document or its text, go to ``quarantine``.
+    """
+
+    def __init__(self, index: KeyedTable, quarantine: str, store: ObjectStore | None = None):
+        self.index = index
+        self.quarantine = quarantine
+        self.store = store
 
-    return _start(judged, body, checkpoint, trigger)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with JobCache() as cache:
+            records, bad = batch, None
+            if self.store is not None:
+                records, errors = val.resolve_documents(cache.keep(batch.select("seq", "key", "topic", "value")), self.store)
+                bad = errors.select("seq", "reason")
+            judged = cache.keep(records.withColumn("reason", rec.document_record_problem()))
+            invalid = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
+            BatchTable(batch.sparkSession, self.quarantine).write(invalid if bad is None else invalid.union(bad), batch_id)
+            latest = ix.latest_per_key(judged.filter(F.col("reason").isNull()), "document").withColumnRenamed("key", "doc_key")
+            upsert = lambda held, new: ix.upsert_by_seq(held, new.withColumnRenamed("doc_key", "key"))
+            self.index.merge(cache.keep(latest), batch_id, upsert)
+
+
+def start_index_documents(
+    records: DataFrame, index: KeyedTable, quarantine: str, checkpoint: str, store: ObjectStore | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the stored index up to date from a stream of document records, offloaded ones with a ``store``."""
+    return _start(records, IndexBatch(index, quarantine, store), checkpoint, trigger)
 
 
 class LoaderBatch:
@@ -162,6 +188,37 @@ def start_load_and_score(uri_records: DataFrame, store: ObjectStore, out: str, c
     return _start(uri_records, LoadAndScoreBatch(store, out, f"{checkpoint}/scoring-state", **kw), checkpoint, trigger)
 
 
+class LoadAndIndexBatch:
+    """foreachBatch body of the loader feeding the index sink in one job.
+
+    Large documents are stored before their pointers. The document topic ``<out>/documents`` is
+    written before the index reads it.
+    """
+
+    def __init__(self, store: ObjectStore, index: KeyedTable, out: str, max_bytes: int = 4096):
+        self.loader = LoaderBatch(store, f"{out}/documents", as_document=True, offloaded=True, max_bytes=max_bytes)
+        self.sink = IndexBatch(index, f"{out}/quarantine", store)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.loader(batch, batch_id)
+        # Declared, as the first batches may hold no document that loads.
+        schema = "seq long, key string, size long, inline binary, uri string, batch_id long"
+        stored = batch.sparkSession.read.schema(schema).parquet(self.loader.out).filter(F.col("batch_id") == batch_id)
+        value = F.struct("inline", "uri", "size").alias("value")
+        self.sink(stored.select("seq", "key", F.lit("documents").alias("topic"), value), batch_id)
+
+
+def start_load_and_index(
+    uri_records: list[DataFrame], store: ObjectStore, index: KeyedTable, out: str, checkpoint: str, max_bytes: int = 4096, trigger: dict | None = None
+) -> StreamingQuery:
+    """Load the objects that one or several URI topics name, and keep the stored index of them up to date.
+
+    URIs that can't be loaded go to ``<out>/documents-errors``, loaded records without a key to
+    ``<out>/quarantine``.
+    """
+    return _start(union_inputs(*uri_records), LoadAndIndexBatch(store, index, out, max_bytes), checkpoint, trigger)
+
+
 class GuardBatch:
     """foreachBatch body of the second scoring stage over distinct term-frequency records."""
 

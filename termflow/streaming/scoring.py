@@ -168,7 +168,7 @@ class TermFrequencyStream:
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
             records = valid.select("seq", "key")
             ranks = sc.document_ranks(records, self.width, n_before, cache)
-            rows = tm.term_frequencies(tm.counted_terms(valid)).join(ranks.select("seq", "document_count"), "seq")
+            rows = tm.term_frequencies(tm.each_term(sc.attach_document_count(tm.listed_terms(valid), ranks)))
             BatchTable(spark, f"{self.out}/term-frequencies").write(
                 rows.select("seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"),
                 batch_id,

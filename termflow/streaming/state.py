@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """Values of ``column=<n>`` sub-folders (a listing of folder names only)."""
     if not path_exists(spark, path):
         return []
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
@@ -51,7 +51,7 @@ class BatchTable:
         )
 
     def batches(self) -> list[int]:
-        return _partition_values(self.spark, self.path, "batch_id")
+        return partition_values(self.spark, self.path, "batch_id")
 
     def read(self) -> DataFrame | None:
         if not self.batches():
@@ -97,7 +97,7 @@ class CarriedTotals:
 
     def before(self, batch_id: int) -> DataFrame | None:
         """Totals of all batches before ``batch_id``; None when there are none."""
-        snaps = [s for s in _partition_values(self.spark, self.snapshots, "upto") if s < batch_id]
+        snaps = [s for s in partition_values(self.spark, self.snapshots, "upto") if s < batch_id]
         frames = []
         after = -1
         if snaps:

@@ -9,15 +9,18 @@ import pytest
 from termflow.streaming.live import LiveScorer
 
 
-def brute_force(batches, partitions_of):
+def brute_force(batches, partitions_of, sightings=None):
     """Per record and term: tf * ln(G / df) with G guarded per log partition."""
     n_seen = 0
     df = Counter()
     guard = {}
     out = {}
     for batch in batches:
-        stamped = n_seen + 1
+        arrived = [seq for b in batches[: batches.index(batch) + 1] for seq, _, _ in b]
         for seq, key, text in sorted(batch):
+            stamped = n_seen + 1
+            if sightings is not None:
+                stamped = sum(s <= sightings.get(seq, -1) for s in arrived) + 1
             counts = Counter(t for t in text.split())
             if counts:
                 top = max(counts.values())
@@ -35,21 +38,27 @@ def brute_force(batches, partitions_of):
     return out
 
 
+# Records 2 and 5 see behind, 4 across the batch, 3 itself, and 6 a later one. Record 1 finds no count.
+SIGHTINGS = {2: 1, 3: 3, 4: 1, 5: 3, 6: 8, 7: 0}
+
+
+@pytest.mark.parametrize("sightings", [None, SIGHTINGS, {}])
 @pytest.mark.parametrize("width", [1, 1 << 20])
-def test_live_scores_match_brute_force(spark, width):
+def test_live_scores_match_brute_force(spark, width, sightings):
     batches = [
         [(1, "a", "foo bar"), (2, "b", "foo baz"), (3, "c", "foo")],
         [(4, "a", "bar bar qux"), (5, "d", "foo qux")],
-        [(6, "e", "zed")],
+        [(6, "e", "zed"), (7, "e", "foo")],
     ]
     out = tempfile.mkdtemp(prefix="termflow-live-")
-    scorer = LiveScorer(f"{out}/out", f"{out}/state", partitions=2, width=width)
+    seen = None if sightings is None else spark.createDataFrame(list(sightings.items()), "seq long, counted_seq long")
+    scorer = LiveScorer(f"{out}/out", f"{out}/state", seen, partitions=2, width=width)
     schema = "seq long, key string, text string, topic string"
     for b, rows in enumerate(batches):
         scorer(spark.createDataFrame([r + ("texts",) for r in rows], schema), b)
     terms = spark.read.parquet(f"{out}/out/term-frequencies").select("key", "log_partition").distinct().collect()
     partitions_of = {r.key: r.log_partition for r in terms}
-    want = brute_force(batches, partitions_of)
+    want = brute_force(batches, partitions_of, sightings)
     got = {(r.seq, r.term): (r.tf_idf, r.document_count) for r in spark.read.parquet(f"{out}/out/scores").collect()}
     assert got.keys() == want.keys()
     for k in want:

@@ -11,7 +11,8 @@ from termflow.jobs.loading import list_uris, load_records
 from termflow.operators import objects as ob
 from termflow.operators import records as rec
 from termflow.operators import values as val
-from termflow.sources.objects import ObjectStore
+from termflow.plans.scratch import new_run_dir
+from termflow.sources.objects import ObjectStore, lay_out, part_of_address
 from termflow.sources.schemas import STORE_OBJECTS
 
 T0 = dt.datetime(2026, 9, 1)
@@ -144,3 +145,24 @@ def test_document_text_round_trip(spark, doc):
     df = spark.createDataFrame([(1, "k", doc), (2, "j", ("t",))], "seq long, key string, document struct<text string>")
     out = {r.seq: r.text for r in rec.document_text(df).collect()}
     assert out == ({2: "t"} if doc is None else {1: None, 2: "t"})
+
+
+def test_lookups_read_only_the_partitions_that_they_name(spark):
+    run = new_run_dir(spark, "partitioned-store")
+    rows = [("b", f"k{i}", bytearray(f"text {i}".encode())) for i in range(60)]
+    given = spark.createDataFrame(rows, "bucket string, object_key string, content binary")
+    lay_out(given, f"{run}/given", 8)
+    store = ObjectStore(spark, [f"{run}/given"], write_path=f"{run}/written", parts=8)
+    uris = spark.createDataFrame([(1, "s3://b/k7"), (2, "s3://b/none"), (3, None)], "seq long, uri string")
+    fetched = store.fetch(uris, "uri")
+    assert {r.seq: r.content and bytes(r.content) for r in fetched.collect()} == {1: b"text 7", 2: None, 3: None}
+    named = spark.createDataFrame([("b", "k7")], "bucket string, object_key string")
+    read = store.objects(named)
+    assert "PartitionFilters: [isnotnull(part" in read._jdf.queryExecution().executedPlan().toString()
+    part_of = {r.object_key: r.part for r in given.select("object_key", part_of_address(8).alias("part")).collect()}
+    assert {r.object_key for r in read.collect()} == {key for key, part in part_of.items() if part == part_of["k7"]}
+    new = spark.createDataFrame([("s3://b/k7", bytearray(b"other")), ("s3://b/new", bytearray(b"new"))], "uri string, content binary")
+    for _ in range(2):
+        store.put(new)
+    assert store.objects().count() == 61
+    assert {r.seq: bytes(r.content) for r in store.fetch(spark.createDataFrame([(1, "s3://b/new"), (2, "s3://b/k7")], "seq long, uri string"), "uri").collect()} == {1: b"new", 2: b"text 7"}
