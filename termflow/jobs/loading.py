@@ -159,6 +159,28 @@ def load_uri_documents_offloaded(spark: SparkSession, tables_dir: str) -> DataFr
     return _loader_entry(spark, tables_dir, "documents", as_document=True, offloaded=True, max_bytes=4096)
 
 
+def catch_up(store: ObjectStore, published: DataFrame, out: str, prefix: str, pattern: str = ".*") -> LoaderOutputs:
+    """Publish and load the objects that ``published`` lacks or that changed since.
+
+    Writes their URI records to ``<out>/object-uris`` and the loaded documents to ``<out>/documents``. Once the
+    records are on the topic, a second run finds nothing due.
+    """
+    listed = ob.filter_objects(store.list(prefix, "last_modified"), pattern)
+    due = ob.due_objects(listed, published).select("key", "uri")
+    slices = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    uris = rank_in_order(due, "uri", "seq", slices).select("seq", "key", "uri")
+    uris.withColumn("ts", F.current_timestamp()).write.parquet(f"{out}/object-uris")
+    return run_loader(store.spark.read.parquet(f"{out}/object-uris").drop("ts"), store, f"{out}/documents", as_document=True)
+
+
+def ingest_new_and_changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(key, document) of the corpus texts that the URI topic lacks or that changed since they were published."""
+    run = new_run_dir(spark, "ingest_new_and_changed_objects")
+    published = read_table(spark, tables_dir, "uri_records")
+    outs = catch_up(_store(spark, tables_dir, run), published, run, CORPUS_PREFIX, TEXT_FILTER)
+    return spark.read.parquet(outs.records).select("key", "document")
+
+
 def score_loaded_uri_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loader feeding the scorer: load the URI topic's texts, then score them."""
     run = new_run_dir(spark, "score_loaded_uri_texts")

@@ -19,6 +19,17 @@ def filter_objects(listing: DataFrame, pattern: str = ".*") -> DataFrame:
     return listing.filter(F.col("object_key").rlike(pattern))
 
 
+def due_objects(listing: DataFrame, published: DataFrame) -> DataFrame:
+    """Objects of ``listing`` (``uri``, ``last_modified``) to publish: new ones, and those changed since.
+
+    ``published`` has the URI records so far. An object is due if none names its URI, or if it was
+    modified after the latest that does (``ts``). Records are folded to one per URI before they meet the
+    objects, so a URI that is published over and over is no burden.
+    """
+    latest = published.where("uri is not null").groupBy("uri").agg(F.max("ts").alias("_published"))
+    return listing.join(latest, "uri", "left").where("_published is null or last_modified > _published").drop("_published")
+
+
 def uri_problem(uri: str = "uri", found: str = "_found"):
     """Why a URI cannot be loaded: 'null uri', 'malformed uri', 'missing object', or null."""
     return (

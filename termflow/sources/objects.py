@@ -79,17 +79,17 @@ class ObjectStore:
             objects = objects.filter(F.col(_PART).isin(named))
         return objects.select(*_COLUMNS)
 
-    def list(self, prefix: str) -> DataFrame:
+    def list(self, prefix: str, *others: str) -> DataFrame:
         """Every object whose URI starts with ``prefix``, at any depth, each once.
 
-        Columns: uri, key (= uri), bucket, object_key, size_bytes. The prefix is a plain
+        Columns: uri, key (= uri), bucket, object_key, size_bytes, then ``others`` of the store. The prefix is a plain
         string prefix of the URI. Zero-byte objects and names starting with '_' or '.'
         are objects like any other.
         """
         bucket, key_prefix = split_uri_prefix(prefix)
         listed = self.objects().filter((F.col("bucket") == bucket) & F.col("object_key").startswith(key_prefix))
         uri = make_uri("bucket", "object_key")
-        return listed.select(uri.alias("uri"), uri.alias("key"), "bucket", "object_key", "size_bytes")
+        return listed.select(uri.alias("uri"), uri.alias("key"), "bucket", "object_key", "size_bytes", *others)
 
     def fetch(self, df: DataFrame, uri_col: str, content_col: str = "content") -> DataFrame:
         """Left-join each row to the object its URI names, adding ``content_col``

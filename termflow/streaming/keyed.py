@@ -56,6 +56,15 @@ class KeyedTable:
         """The whole table, as the newest batch left it."""
         return self._read(self._versions(None))
 
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [r[PART] for r in rows.select(self.part_of().alias(PART)).distinct().collect()]
+
+    def held(self, rows: DataFrame | list[int], batch_id: int) -> DataFrame:
+        """What earlier batches left in the parts that the keys of ``rows`` fall into."""
+        touched = rows if isinstance(rows, list) else self._touched(rows)
+        newest = self._versions(batch_id)
+        return self._read({part: newest[part] for part in touched if part in newest})
+
     def start(self, rows: DataFrame) -> None:
         """Write the table's first rows, unless it holds some already. Batches start at 0."""
         if not self._versions(None):
@@ -66,10 +75,8 @@ class KeyedTable:
 
         ``merged`` must keep all rows whose keys the new ones don't hold. ``rows`` is read twice.
         """
-        touched = [r[PART] for r in rows.select(self.part_of().alias(PART)).distinct().collect()]
-        newest = self._versions(batch_id)
-        held = self._read({part: newest[part] for part in touched if part in newest})
-        self._write(merged(held, rows), batch_id)
+        touched = self._touched(rows)
+        self._write(merged(self.held(touched, batch_id), rows), batch_id)
         for part in touched:
             self._superseded(part, batch_id)
 
