@@ -32,12 +32,12 @@ def middle_seq(records: DataFrame) -> int:
     return int(ranked.filter(F.col("document_count") == (n + 1) // 2).collect()[0]["seq"])
 
 
-def resume_score_text_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the records before the median seq, stop, then resume from the saved state
-    with the rest; returns the second run's scores."""
+def resume_score_text_records(spark: SparkSession, tables_dir: str, cut: int | None = None) -> DataFrame:
+    """Score the records before seq ``cut`` (default: the median), stop, then resume from the
+    saved state with the rest; returns the second run's scores."""
     run = new_run_dir(spark, "resume_score_text_records")
     records = read_table(spark, tables_dir, "text_records")
-    cut = middle_seq(records)
+    cut = middle_seq(records) if cut is None else cut
     score_increment(records.filter(F.col("seq") < cut), f"{run}/out", f"{run}/state", 0)
     score_increment(records.filter(F.col("seq") >= cut), f"{run}/out", f"{run}/state", 1)
     return final_scores(spark, f"{run}/out").filter(F.col("seq") >= cut)
