@@ -44,3 +44,20 @@ def split_uri_prefix(prefix: str) -> tuple[str, str]:
     if not bucket:
         raise ValueError(f"no bucket in prefix: {prefix!r}")
     return bucket, key_prefix
+
+
+def file_path_problem(bucket: Column | str, object_key: Column | str) -> Column:
+    """Why ``<bucket>/<object_key>`` can't be the path of a file, or null if it can.
+
+    File systems have no empty names, keep ``.`` and ``..`` for themselves, and allow no NUL
+    and at most 255 bytes in a name.
+    """
+    names = F.concat(F.array(_c(bucket)), F.split(_c(object_key), "/"))
+    return (
+        F.when(_c(bucket).isNull() | _c(object_key).isNull(), F.lit("null address"))
+        .when(_c(bucket).contains("/"), F.lit("slash in bucket"))
+        .when(F.exists(names, lambda name: name == ""), F.lit("empty name"))
+        .when(F.exists(names, lambda name: name.isin(".", "..")), F.lit("relative name"))
+        .when(F.exists(names, lambda name: name.contains("\0")), F.lit("NUL in name"))
+        .when(F.exists(names, lambda name: F.octet_length(name) > 255), F.lit("long name"))
+    )

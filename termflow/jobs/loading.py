@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termflow.functions.uris import make_uri
 from termflow.jobs.scoring import score_records
 from termflow.operators import index as ix
 from termflow.operators import objects as ob
@@ -21,6 +22,7 @@ from termflow.operators import values as val
 from termflow.plans.cache import JobCache
 from termflow.plans.running import rank_in_order
 from termflow.plans.scratch import new_run_dir
+from termflow.sources.files import FileObjectStore
 from termflow.sources.objects import ObjectStore
 from termflow.sources.tables import read_table, table_path
 
@@ -29,14 +31,16 @@ TEXT_FILTER = r"\.txt"
 LARGE_VALUES = "s3://large-values/"
 
 
-def list_uris(store: ObjectStore, prefix: str, pattern: str = ".*", n_slices: int | None = None) -> DataFrame:
-    """(seq, key, uri) for each object under ``prefix`` whose key matches ``pattern``,
-    each once; seq is the position in URI byte order. The listing is ranked in
+def list_uris(
+    store: ObjectStore | FileObjectStore, prefix: str, pattern: str = ".*", n_slices: int | None = None, others: tuple[str, ...] = ()
+) -> DataFrame:
+    """(seq, key, uri) and ``others`` of the listing for each object under ``prefix`` whose key
+    matches ``pattern``, each once; seq is the position in URI byte order. The listing is ranked in
     ``n_slices`` contiguous URI ranges (default: the shuffle partition count)."""
-    listed = ob.filter_objects(store.list(prefix), pattern).select("key", "uri")
+    listed = ob.filter_objects(store.list(prefix), pattern).select("key", "uri", *others)
     if n_slices is None:
         n_slices = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-    return rank_in_order(listed, "uri", "seq", n_slices).select("seq", "key", "uri")
+    return rank_in_order(listed, "uri", "seq", n_slices).select("seq", "key", "uri", *others)
 
 
 def run_lister(store: ObjectStore, prefix: str, out: str, pattern: str = ".*", format: str = "parquet") -> str:
@@ -45,6 +49,28 @@ def run_lister(store: ObjectStore, prefix: str, out: str, pattern: str = ".*", f
     return out
 
 
+def list_files(spark: SparkSession, location: str, prefix: str, out: str, pattern: str = ".*", format: str = "parquet") -> str:
+    """Publish one URI record, with its ``size_bytes``, for each file ``<location>/<bucket>/<object_key>`` under ``prefix``."""
+    uris = list_uris(FileObjectStore.at(spark, location), prefix, pattern, others=("size_bytes",))
+    uris.write.format(format).mode("overwrite").save(out)
+    return out
+
+
+def write_files(objects: DataFrame, location: str, errors: str, format: str = "parquet") -> None:
+    """Write each object (``bucket, object_key, content``) to the file ``<location>/<bucket>/<object_key>``.
+
+    Objects that can't be files go to ``errors`` (``bucket, object_key, reason``). A null content gives an empty file.
+    """
+    # Only addresses are checked and compared, so that contents are shuffled once, to be written.
+    checked = ob.file_problems(objects.select("bucket", "object_key"))
+    bad = checked.where("problem is not null").select("bucket", "object_key", F.col("problem").alias("reason"))
+    bad.write.format(format).mode("overwrite").save(errors)
+    named = checked.where("problem is null").select("bucket", "object_key").distinct()
+    content = F.coalesce("content", F.lit(b""))
+    files = objects.join(named, ["bucket", "object_key"], "left_semi").select(make_uri("bucket", "object_key").alias("uri"), content.alias("content"))
+    FileObjectStore.at(objects.sparkSession, location).put(files)
+
+
 @dataclass
 class LoaderOutputs:
     records: str

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termflow.functions.text import decode_utf8
-from termflow.functions.uris import uri_is_wellformed
+from termflow.functions.uris import file_path_problem, uri_is_wellformed
 from termflow.sources.objects import ObjectStore
 
 
@@ -30,6 +30,20 @@ def due_objects(listing: DataFrame, published: DataFrame) -> DataFrame:
     return listing.join(latest, "uri", "left").where("_published is null or last_modified > _published").drop("_published")
 
 
+def file_problems(objects: DataFrame) -> DataFrame:
+    """``objects`` with the reason why each can't be a file ``<bucket>/<object_key>`` (``problem``, else null).
+
+    An object whose key is also a folder of another one's can't be a file either.
+    """
+    checked = objects.withColumn("problem", file_path_problem("bucket", "object_key"))
+    names = F.split("object_key", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(names) - 1), lambda n: F.array_join(F.slice(names, 1, n), "/"))
+    nested = checked.where(F.col("problem").isNull() & (F.size(names) > 1))
+    folders = nested.select("bucket", F.explode(above).alias("object_key")).distinct().withColumn("_folder", F.lit(True))
+    problem = F.coalesce("problem", F.when(F.col("_folder"), F.lit("name of a folder")))
+    return checked.join(folders, ["bucket", "object_key"], "left").withColumn("problem", problem).drop("_folder")
+
+
 def uri_problem(uri: str = "uri", found: str = "_found"):
     """Why a URI cannot be loaded: 'null uri', 'malformed uri', 'missing object', or null."""
     return (

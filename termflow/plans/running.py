@@ -152,9 +152,11 @@ def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(renamed, same, how).drop(*(f"_of_{k}" for k in keys))
 
 
-def rank_in_order(df: DataFrame, order_col: str, out: str, n_buckets: int) -> DataFrame:
+def rank_in_order(df: DataFrame, order_col: str, out: str, n_buckets: int, weight: str | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order_col`` order (any orderable type).
 
+    With ``weight``, ``out`` is the sum of that column up to the row.
+
     Rows are range-partitioned on the ordering column, so every partition holds a
     contiguous slice; each slice is ranked locally and shifted by the sizes of the
     slices before it. ``order_col`` must be unique.
@@ -165,8 +167,10 @@ def rank_in_order(df: DataFrame, order_col: str, out: str, n_buckets: int) -> Da
     run = new_run_dir(df.sparkSession, "rank_in_order")
     df.repartitionByRange(max(1, n_buckets), order_col).withColumn(_BUCKET, F.spark_partition_id().cast("long")).write.parquet(run)
     sliced = df.sparkSession.read.parquet(run)
-    local = sliced.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col)))
-    sizes = sliced.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(_BUCKET).orderBy(order_col)
+    position = F.sum(weight).over(upto.rowsBetween(Window.unboundedPreceding, 0)) if weight else F.row_number().over(upto)
+    local = sliced.withColumn(_LOCAL, position)
+    sizes = sliced.groupBy(_BUCKET).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn(_BEFORE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("long")).drop("_n")
     return (

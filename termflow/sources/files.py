@@ -1,8 +1,8 @@
 """An object store reached through a pyarrow file system (S3, GCS, HDFS or local).
 
 Object s3://<bucket>/<key> is the file ``<root>/<bucket>/<key>`` of the file system.
-Listing, fetching and storing run on executors inside ``mapInArrow``: the driver
-lists only the first level under a prefix, and each sub-folder is listed by a task.
+Listing, fetching and storing run on executors inside ``mapInArrow``. Folders are listed
+level by level, each by a task, and no listing passes through the driver.
 Object reads and writes are the only Python work on executors.
 """
 
@@ -15,20 +15,18 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
-from termflow.functions.uris import split_uri_prefix
+from termflow.functions.uris import make_uri, split_uri_prefix
+from termflow.plans.scratch import new_run_dir
 
 # Output batches of fetched objects stay under this many bytes.
 BATCH_BYTES = 64 << 20
 
-_LISTING = StructType(
-    [
-        StructField("bucket", StringType()),
-        StructField("object_key", StringType()),
-        StructField("size_bytes", LongType()),
-    ]
-)
+_LISTING = "bucket string, object_key string, size_bytes long, is_folder boolean"
+_ARROW_LISTING = pa.schema([("bucket", pa.string()), ("object_key", pa.string()), ("size_bytes", pa.int64()), ("is_folder", pa.bool_())])
+# Rows of a listing that are handed to Spark at a time.
+LISTED_ROWS = 50_000
 
 
 def _join(*parts: str) -> str:
@@ -48,20 +46,22 @@ def _split_uri(uri: str | None) -> tuple[str, str] | None:
     return bucket, key
 
 
-def _list_tasks(factory: Callable[[], pafs.FileSystem], root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _list_task(factory: Callable[[], pafs.FileSystem], root: str, key_prefix: str):
+    """Lists one level of each folder: files and sub-folders that the prefix fits."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs = factory()
         for batch in batches:
             for bucket, folder in zip(batch.column("bucket").to_pylist(), batch.column("folder").to_pylist()):
                 base = _join(root, bucket)
-                selector = pafs.FileSelector(_join(base, folder), recursive=True, allow_not_found=True)
-                rows = {"bucket": [], "object_key": [], "size_bytes": []}
-                for info in fs.get_file_info(selector):
-                    if info.type == pafs.FileType.File:
-                        rows["bucket"].append(bucket)
-                        rows["object_key"].append(info.path[len(base.rstrip("/")) + 1:] if base else info.path)
-                        rows["size_bytes"].append(info.size)
-                yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("bucket", pa.string()), ("object_key", pa.string()), ("size_bytes", pa.int64())]))
+                infos = fs.get_file_info(pafs.FileSelector(_join(base, folder), recursive=False, allow_not_found=True))
+                for at in range(0, len(infos), LISTED_ROWS):
+                    rows = []
+                    for info in infos[at : at + LISTED_ROWS]:
+                        key, is_folder = info.path[len(base) + 1 :], info.type == pafs.FileType.Directory
+                        if (f"{key}/" if is_folder else key).startswith(key_prefix):
+                            rows.append({"bucket": bucket, "object_key": key, "size_bytes": info.size, "is_folder": is_folder})
+                    yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_LISTING)
 
     return run
 
@@ -107,8 +107,10 @@ def _put_task(factory, root: str):
                     continue
                 parent = path.rsplit("/", 1)[0]
                 fs.create_dir(parent, recursive=True)
-                # Under a name of its own until it is whole: an interrupted write leaves no half object.
-                part = f"{parent}/.{uuid.uuid4().hex}.part"
+                # Outside all buckets until it is whole: an interrupted write leaves no half object.
+                parts = _join(root, ".parts") if root else parent
+                fs.create_dir(parts, recursive=True)
+                part = f"{parts}/.{uuid.uuid4().hex}.part"
                 with fs.open_output_stream(part) as f:
                     f.write(data)
                 fs.move(part, path)
@@ -131,28 +133,27 @@ class FileObjectStore:
         self.factory = factory
         self.root = root.rstrip("/")
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "FileObjectStore":
+        """The store under a path or a URI of a file system that pyarrow knows (``file``, ``hdfs``, ``s3``, ``gs``)."""
+        return cls(spark, lambda: pafs.FileSystem.from_uri(location)[0], pafs.FileSystem.from_uri(location)[1])
+
     def list(self, prefix: str) -> DataFrame:
         """Every object whose URI starts with ``prefix``, at any depth, each once."""
         bucket, key_prefix = split_uri_prefix(prefix)
-        parent = key_prefix.rsplit("/", 1)[0] if "/" in key_prefix else ""
-        fs = self.factory()
-        base = _join(self.root, bucket)
-        top = fs.get_file_info(pafs.FileSelector(_join(base, parent), recursive=False, allow_not_found=True))
-        cut = len(base.rstrip("/")) + 1 if base else 0
-        files, folders = [], []
-        for info in top:
-            key = info.path[cut:]
-            if info.type == pafs.FileType.File and key.startswith(key_prefix):
-                files.append((bucket, key, int(info.size)))
-            elif info.type == pafs.FileType.Directory and (key + "/").startswith(key_prefix[: len(key) + 1]):
-                folders.append((bucket, key))
-        listed = self.spark.createDataFrame(files, _LISTING)
-        if folders:
-            tasks = self.spark.createDataFrame(folders, "bucket string, folder string").repartition(len(folders))
-            listed = listed.unionByName(tasks.mapInArrow(_list_tasks(self.factory, self.root), _LISTING))
-        listed = listed.filter(F.col("object_key").startswith(key_prefix))
-        uri = F.concat(F.lit("s3://"), "bucket", F.lit("/"), "object_key")
-        return listed.select(uri.alias("uri"), uri.alias("key"), "bucket", "object_key", "size_bytes")
+        run = new_run_dir(self.spark, "file_listing")
+        folders = self.spark.createDataFrame([(bucket, key_prefix.rpartition("/")[0])], "bucket string, folder string")
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        level = 0
+        while not folders.isEmpty():
+            path = f"{run}/level={level}"
+            folders.repartition(tasks).mapInArrow(_list_task(self.factory, self.root, key_prefix), _LISTING).write.parquet(path)
+            listed = self.spark.read.schema(_LISTING).parquet(path)
+            folders = listed.where("is_folder").select("bucket", F.col("object_key").alias("folder"))
+            level += 1
+        files = self.spark.read.schema(_LISTING).parquet(*(f"{run}/level={i}" for i in range(level))).where("not is_folder")
+        uri = make_uri("bucket", "object_key")
+        return files.select(uri.alias("uri"), uri.alias("key"), "bucket", "object_key", "size_bytes")
 
     def fetch(self, df: DataFrame, uri_col: str, content_col: str = "content") -> DataFrame:
         """Each row with the bytes of the object its URI names and ``_found``."""

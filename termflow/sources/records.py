@@ -2,8 +2,8 @@
 
 Records are read with a declared schema from any file format Spark reads (Parquet or
 JSON lines here). A topic is a table or stream with a ``seq`` column giving arrival
-order; a source without one (such as a Kafka topic) must be given a unique ``seq`` by
-the caller before scoring.
+order. Records of a source without one (such as a Kafka topic) are numbered by
+``termflow.streaming.arrival``.
 """
 
 from __future__ import annotations

@@ -1,12 +1,14 @@
 """The object store on a file system: listing, loading and offloading round trips."""
 
 import os
+import re
 import tempfile
 
 import pyarrow.fs as pafs
 
-from termflow.jobs.loading import list_uris, load_records
+from termflow.jobs.loading import list_files, list_uris, load_records, write_files
 from termflow.operators import values as val
+from termflow.plans.scratch import new_run_dir
 from termflow.sources.files import FileObjectStore
 
 
@@ -58,3 +60,21 @@ def test_offload_round_trip(spark):
     back, errors = val.resolve_texts(pointers, store)
     assert sorted((r.seq, r.text) for r in back.collect()) == [(1, "abc"), (2, "abcd"), (3, "abcd")]
     assert errors.count() == 0
+
+
+def test_objects_become_files_and_are_listed_again(spark):
+    run = new_run_dir(spark, "files")
+    # Made-up addresses, among them all kinds that a file system can't take.
+    good = [("b", "t/ä ö%20.txt", b"12"), ("b", "t/_/.x/deep/er/a.txt", b""), ("b", "t/A.TXT", b"1"), ("b", "tx.txt", b"123"), ("c", "t/c.txt", b"1")]
+    bad = [("b", "t//a.txt", "empty name"), ("b", "/a.txt", "empty name"), ("b", "t/", "empty name"), ("b", "../a.txt", "relative name"),
+           ("b", "t/_/.x", "name of a folder"), ("b", None, "null address"), (None, "a.txt", "null address"), ("b", "é" * 128, "long name"), ("b", "a\0", "NUL in name")]
+    rows = [(b, k, bytearray(c)) for b, k, c in [*good, good[0]]] + [(b, k, bytearray(b"x")) for b, k, _ in bad] + [("b", "t/null.txt", None)]
+    objects = spark.createDataFrame(rows, "bucket string, object_key string, content binary")
+    write_files(objects, f"{run}/root", f"{run}/errors")
+    assert {tuple(r) for r in spark.read.parquet(f"{run}/errors").select("bucket", "object_key", "reason").collect()} == set(bad)
+    for prefix, pattern in [("s3://b/t/", r"\.txt"), ("s3://b/t", ".*"), ("s3://b", "x"), ("s3://b/t/_/.", ".*"), ("s3://none/", ".*")]:
+        bucket, _, start = prefix[5:].partition("/")
+        sizes = {k: len(c) for b, k, c in good if b == bucket} | ({"t/null.txt": 0} if bucket == "b" else {})
+        wanted = sorted((f"s3://{bucket}/{k}", n) for k, n in sizes.items() if k.startswith(start) and re.search(pattern, k))
+        out = spark.read.parquet(list_files(spark, f"{run}/root", prefix, f"{run}/uris", pattern))
+        assert sorted((r.uri, r.size_bytes) for r in out.collect()) == wanted
