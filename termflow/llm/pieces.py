@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words whose pieces are remembered per process.
-REMEMBERED = 400_000
-_coders: dict[bytes, "PieceCoder"] = {}
+# Bytes that a process may spend on remembering words.
+REMEMBERED_BYTES = 128 << 20
+# What an entry costs beside its letters and ids.
+ENTRY_BYTES = 200
+_coders: dict[tuple[bytes, bytes], "PieceCoder"] = {}
 
 
 def piece_model(path: str | None = None) -> bytes:
@@ -27,14 +30,15 @@ def piece_model(path: str | None = None) -> bytes:
 
 
 class PieceCoder:
-    """Encodes a text into the pieces with the greatest sum of scores, and back.
+    """Encodes a text into the pieces with the greatest sum of ``scores``, and back.
 
-    A space counts as the letter U+2581, and a text starts with one. Ties go to the longer last
+    ``scores`` holds one number below zero for each piece, by id: its log probability. A space
+    counts as the letter U+2581, and a text starts with one. Ties go to the longer last
     piece. A character that no piece covers becomes its UTF-8 bytes. No piece holds a space
     behind another letter, so each word with the spaces before it can be encoded alone.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, scores: np.ndarray):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [vocabulary.id_to_piece(i) for i in range(vocabulary.vocab_size())]
         self.byte_ids, self.texts = {}, []
@@ -46,12 +50,13 @@ class PieceCoder:
             elif vocabulary.is_control(i) or vocabulary.is_unknown(i):
                 self.texts.append(b"")
             else:
-                self.automaton.add_word(piece, (len(piece), vocabulary.get_score(i), i))
+                self.automaton.add_word(piece, (len(piece), float(scores[i]), i))
                 self.texts.append(piece.replace(SPACE, " ").encode())
         self.automaton.make_automaton()
-        joined = any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
-        self.words = re.compile(f"(?s).+" if joined else f"{SPACE}+[^{SPACE}]*")
+        self.byte_score = float(min(scores))
+        self.words = word_pattern(self.pieces)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def encode(self, text: str) -> array:
         """Ids of a whole text; none for an empty one."""
@@ -59,9 +64,14 @@ class PieceCoder:
         for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             own = known.get(word)
             if own is None:
-                if len(known) >= REMEMBERED:
+                own = self.best_pieces(word).tobytes()
+                size = ENTRY_BYTES + 4 * len(word) + len(own)
+                if self.known_bytes + size > REMEMBERED_BYTES:
                     known.clear()
-                own = known[word] = self.best_pieces(word).tobytes()
+                    self.known_bytes = 0
+                if size <= REMEMBERED_BYTES:
+                    known[word] = own
+                    self.known_bytes += size
             ids.append(own)
         return array("i", b"".join(ids))
 
@@ -70,12 +80,12 @@ class PieceCoder:
         best: list[tuple[float, int, int]] = [(0.0, 0, -1)] + [(float("-inf"), 0, -1)] * len(word)
         at = 0  # places up to here are final
         for end, (length, score, piece) in self.automaton.iter(word):
-            self._cover(best, at, end)
+            self._cover(word, best, at, end)
             at = end
             total = best[end + 1 - length][0] + score
             if total > best[end + 1][0]:
                 best[end + 1] = (total, length, piece)
-        self._cover(best, at, len(word))
+        self._cover(word, best, at, len(word))
         ids, end = [], len(word)
         while end:
             _, length, piece = best[end]
@@ -83,32 +93,78 @@ class PieceCoder:
             end -= length
         return array("i", reversed(ids))
 
-    @staticmethod
-    def _cover(best: list[tuple[float, int, int]], at: int, upto: int) -> None:
+    def _cover(self, word: str, best: list[tuple[float, int, int]], at: int, upto: int) -> None:
         """Let bytes stand for letters at which no piece ends."""
         for i in range(at, upto):
             if best[i + 1][1] == 0:
-                best[i + 1] = (best[i][0], 1, -1)
+                best[i + 1] = (best[i][0] + self.byte_score * len(word[i].encode()), 1, -1)
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids. Broken UTF-8 becomes U+FFFD."""
         return b"".join(map(self.texts.__getitem__, ids))[1:].decode(errors="replace")
 
 
-def coder(model: bytes) -> PieceCoder:
-    if model not in _coders:
-        _coders[model] = PieceCoder(model)
-    return _coders[model]
+def word_pattern(pieces: list[str]) -> re.Pattern:
+    """What can be encoded alone: a word with the spaces before it, unless a piece reaches over a word's end."""
+    joined = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+    return re.compile("(?s).+" if joined else f"{SPACE}+[^{SPACE}]*")
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def coder(model: bytes, scores: bytes) -> PieceCoder:
+    """The process's coder; ``scores`` are doubles. Only the latest one is kept."""
+    if (model, scores) not in _coders:
+        _coders.clear()
+        _coders[model, scores] = PieceCoder(model, np.frombuffer(scores))
+    return _coders[model, scores]
+
+
+def piece_scores(docs: DataFrame, model: bytes) -> np.ndarray:
+    """Log probability of each piece by its share of all texts, as the model's own merge order cuts them.
+
+    The model's stored scores are merge ranks, whose sum would favour many short pieces. Each piece is
+    counted once more than it occurs, so that none is impossible. One row per piece reaches the driver.
+    """
+    size = sentencepiece.SentencePieceProcessor(model_proto=model).vocab_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pattern = word_pattern([vocabulary.id_to_piece(i) for i in range(size)])
+        totals, words, held = np.zeros(size, np.int64), Counter(), 0
+
+        def add_words() -> None:
+            for word, n in words.items():
+                np.add.at(totals, vocabulary.encode(word[1:].replace(SPACE, " ")), n)
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column("text"):
+                text = text.as_py()
+                words.update(pattern.findall(SPACE + text.replace(" ", SPACE)))
+                held += len(text)
+                if held > REMEMBERED_BYTES // 4:
+                    add_words()
+                    held = 0
+        add_words()
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], ["piece", "n"])
+
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text != ''")
+    counts = np.ones(size)
+    for piece, n in texts.mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n")).collect():
+        counts[piece] += n
+    return np.log(counts / counts.sum())
+
+
+def encode_pieces(docs: DataFrame, model: bytes, scores: np.ndarray | None = None) -> DataFrame:
     """Piece ids of each whole text, and whether they decode to it: ``doc_id, n_pieces, ids, exact``.
 
-    A null text counts as empty. A text that holds U+2581 itself decodes with spaces instead.
+    ``scores`` are the pieces' log probabilities, by default those in ``docs`` themselves. A null text
+    counts as empty. A text that holds U+2581 itself decodes with spaces instead.
     """
+    chances = (piece_scores(docs, model) if scores is None else np.asarray(scores, float)).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = coder(model)
+        own = coder(model, chances)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)

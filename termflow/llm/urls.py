@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Made-up hosts of common kinds, as the small table that the regression learns from.
+# Made-up hosts and paths of common kinds, as the small table that the regression learns from.
 ALLOWED = """news.example library.example weather.example university.example city-council.example
 museum.example gardening.example recipes.example history.example science-journal.example
 blog.travel.example docs.software.example www.school.example m.theatre.example forum.cycling.example
@@ -19,8 +19,13 @@ BLOCKED = """casino.example online-casino-win.example free-bets.example bet-bonu
 cheap-pills.example pills-pharmacy.example viagra-cheap.example ads-track.example track-click-ads.example
 adserver.example spam-farm.example link-farm.example m.free-money.example www.payday-loans.example
 xxx-videos.example porn-free.example lottery-win.example warez-crack.example free-download-crack.example
-www.casino-bonus.example m.cheap-ads.example blog.bets.example seo-spam.example tracker-pixel.example""".split()
-PATHS = ["/", "/en/4021", "/de/177.html", "/fr/9310", "/es/68"]
+www.casino-bonus.example m.adult-dating.example blog.bets.example seo-spam.example adult-videos.example""".split()
+# Paths that any site may have, and those that only unwanted pages have.
+PLAIN_PATHS = """/ /en/4021 /de/177.html /fr/9310 /es/68 /about /contact.html /articles/2021/05/river-walks /news/local/new-bridge
+/wiki/Glacier /docs/install/linux.html /recipes/onion-soup /events/concerts /products/garden-chairs /forum/thread/5512""".split()
+UNWANTED_PATHS = """/casino/bonus /play/free-casino-spins /buy-cheap-pills /pharmacy/viagra-online.html /ads/click/881 /track/click/77120
+/free-download/crack.exe /warez/keygen.zip /xxx/videos/19 /porn/free-videos /payday-loans/apply /win-free-money
+/bets/poker-bonus /adserver/banner/468 /seo/buy-links""".split()
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -30,8 +35,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in labelled table: ``host, path, label`` (1: block)."""
-    rows = [(host, path, float(label)) for label, hosts in enumerate((ALLOWED, BLOCKED)) for host in hosts for path in PATHS]
+    """The built-in labelled table: ``host, path, label`` (1: block).
+
+    A URL is to be blocked for its host or for its path, so the table holds both kinds.
+    """
+    kinds = [(ALLOWED, PLAIN_PATHS, 0.0), (BLOCKED, PLAIN_PATHS, 1.0), (ALLOWED, UNWANTED_PATHS, 1.0)]
+    rows = [(host, path, label) for hosts, paths, label in kinds for host in hosts for path in paths]
     return spark.createDataFrame(rows, "host string, path string, label double")
 
 
@@ -40,15 +49,19 @@ def _letters(df: DataFrame) -> DataFrame:
     return df.withColumns({"_host": marked("host"), "_path": marked("path")})
 
 
-def fit_urls(labelled: DataFrame, features: int = 1 << 14) -> PipelineModel:
-    """Fit the regression on a small table of ``host, path, label``."""
+def fit_urls(labelled: DataFrame, features: int = 1 << 14, allowed_weight: float = 4) -> PipelineModel:
+    """Fit the regression on a small table of ``host, path, label``.
+
+    An allowed URL counts ``allowed_weight`` times: most URLs are fine, so one that looks like neither kind is allowed.
+    """
     stages, columns = [], []
     for part in ("_host", "_path"):
         for n in (3, 4):
             stages += [NGram(n=n, inputCol=part, outputCol=f"{part}{n}"), HashingTF(numFeatures=features, binary=True, inputCol=f"{part}{n}", outputCol=f"{part}{n}_hashed")]
             columns.append(f"{part}{n}_hashed")
-    stages += [VectorAssembler(inputCols=columns, outputCol="_features"), LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=25, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted")]
-    return Pipeline(stages=stages).fit(_letters(labelled.coalesce(1)))
+    stages += [VectorAssembler(inputCols=columns, outputCol="_features"), LogisticRegression(featuresCol="_features", weightCol="_weight", regParam=0.01, maxIter=25, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_predicted")]
+    weighted = labelled.withColumn("_weight", F.when(F.col("label") == 0, float(allowed_weight)).otherwise(1.0))
+    return Pipeline(stages=stages).fit(_letters(weighted.coalesce(1)))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFrame | None = None) -> DataFrame:
