@@ -6,7 +6,8 @@ import os
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -29,13 +30,32 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+class Remembered(dict):
+    """What ``make`` returned for each word, as far as it fits the bound on bytes."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+        self.held = 0
+
+    def __missing__(self, word: str) -> bytes:
+        own = self.make(word)
+        size = ENTRY_BYTES + 4 * len(word) + len(own)
+        if self.held + size > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+        if size <= REMEMBERED_BYTES:
+            self[word] = own
+            self.held += size
+        return own
+
+
 class PieceCoder:
     """Encodes a text into the pieces with the greatest sum of ``scores``, and back.
 
     ``scores`` holds one number below zero for each piece, by id: its log probability. A space
     counts as the letter U+2581, and a text starts with one. Ties go to the longer last
-    piece. A character that no piece covers becomes its UTF-8 bytes. No piece holds a space
-    behind another letter, so each word with the spaces before it can be encoded alone.
+    piece. A character that no piece covers becomes its UTF-8 bytes. A text is encoded in parts that no piece
+    reaches across, and the pieces of common parts are remembered.
     """
 
     def __init__(self, model: bytes, scores: np.ndarray):
@@ -54,50 +74,41 @@ class PieceCoder:
                 self.texts.append(piece.replace(SPACE, " ").encode())
         self.automaton.make_automaton()
         self.byte_score = float(min(scores))
-        self.words = word_pattern(self.pieces)
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.parts = part_pattern(list(self.automaton))
+        self.known = Remembered(lambda word: self.best_pieces(word).tobytes())
 
     def encode(self, text: str) -> array:
         """Ids of a whole text; none for an empty one."""
-        ids, known = [], self.known
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            own = known.get(word)
-            if own is None:
-                own = self.best_pieces(word).tobytes()
-                size = ENTRY_BYTES + 4 * len(word) + len(own)
-                if self.known_bytes + size > REMEMBERED_BYTES:
-                    known.clear()
-                    self.known_bytes = 0
-                if size <= REMEMBERED_BYTES:
-                    known[word] = own
-                    self.known_bytes += size
-            ids.append(own)
-        return array("i", b"".join(ids))
+        parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        return array("i", b"".join(map(self.known.__getitem__, parts)))
 
     def best_pieces(self, word: str) -> array:
         """Viterbi in one pass: each match that ends at a letter relaxes the best score up to it."""
-        best: list[tuple[float, int, int]] = [(0.0, 0, -1)] + [(float("-inf"), 0, -1)] * len(word)
+        best, last = [0.0] + [float("-inf")] * len(word), [None] * (len(word) + 1)
         at = 0  # places up to here are final
-        for end, (length, score, piece) in self.automaton.iter(word):
-            self._cover(word, best, at, end)
-            at = end
-            total = best[end + 1 - length][0] + score
-            if total > best[end + 1][0]:
-                best[end + 1] = (total, length, piece)
-        self._cover(word, best, at, len(word))
+        for end, piece in self.automaton.iter(word):
+            if at < end:
+                if None in last[at + 1 : end + 1]:
+                    self._cover(word, best, last, at, end)
+                at = end
+            total = best[end + 1 - piece[0]] + piece[1]
+            if total > best[end + 1]:
+                best[end + 1], last[end + 1] = total, piece
+        self._cover(word, best, last, at, len(word))
         ids, end = [], len(word)
         while end:
-            _, length, piece = best[end]
-            ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
+            length, _, piece = last[end]
+            ids += (piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
             end -= length
-        return array("i", reversed(ids))
+        ids.reverse()
+        return array("i", ids)
 
-    def _cover(self, word: str, best: list[tuple[float, int, int]], at: int, upto: int) -> None:
+    def _cover(self, word: str, best: list[float], last: list, at: int, upto: int) -> None:
         """Let bytes stand for letters at which no piece ends."""
         for i in range(at, upto):
-            if best[i + 1][1] == 0:
-                best[i + 1] = (best[i][0] + self.byte_score * len(word[i].encode()), 1, -1)
+            if last[i + 1] is None:
+                cost = self.byte_score * len(word[i].encode())
+                best[i + 1], last[i + 1] = best[i] + cost, (1, cost, -1)
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids. Broken UTF-8 becomes U+FFFD."""
@@ -110,6 +121,15 @@ def word_pattern(pieces: list[str]) -> re.Pattern:
     return re.compile("(?s).+" if joined else f"{SPACE}+[^{SPACE}]*")
 
 
+def part_pattern(pieces: list[str]) -> re.Pattern:
+    """Like ``word_pattern``, but letters that only occur in pieces of their own, such as digits, are parts by themselves."""
+    words = word_pattern(pieces)
+    if words.match("a") or not pieces:
+        return words
+    joined = re.escape("".join(sorted({letter for piece in pieces if len(piece) > 1 for letter in piece} - {SPACE})))
+    return re.compile(f"{SPACE}+[{joined}]*|[{joined}]+|[^{joined}{SPACE}]") if joined else words
+
+
 def coder(model: bytes, scores: bytes) -> PieceCoder:
     """The process's coder; ``scores`` are doubles. Only the latest one is kept."""
     if (model, scores) not in _coders:
@@ -132,8 +152,9 @@ def piece_scores(docs: DataFrame, model: bytes) -> np.ndarray:
         totals, words, held = np.zeros(size, np.int64), Counter(), 0
 
         def add_words() -> None:
-            for word, n in words.items():
-                np.add.at(totals, vocabulary.encode(word[1:].replace(SPACE, " ")), n)
+            own = vocabulary.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)
+            times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), np.fromiter(map(len, own), np.int64, len(own)))
+            np.add.at(totals, np.fromiter(chain.from_iterable(own), np.int64, len(times)), times)
             words.clear()
 
         for batch in batches:
