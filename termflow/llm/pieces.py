@@ -84,21 +84,22 @@ class PieceCoder:
 
     def best_pieces(self, word: str) -> array:
         """Viterbi in one pass: each match that ends at a letter relaxes the best score up to it."""
-        best, last = [0.0] + [float("-inf")] * len(word), [None] * (len(word) + 1)
-        at = 0  # places up to here are final
+        # Best score up to each letter; index -1 is the place before the first one.
+        best, last = [float("-inf")] * len(word) + [0.0], [None] * len(word)
+        at = 0  # letters before this one are final
         for end, piece in self.automaton.iter(word):
             if at < end:
-                if None in last[at + 1 : end + 1]:
+                if None in last[at:end]:
                     self._cover(word, best, last, at, end)
                 at = end
-            total = best[end + 1 - piece[0]] + piece[1]
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, piece
+            total = best[end - piece[0]] + piece[1]
+            if total > best[end]:
+                best[end], last[end] = total, piece
         self._cover(word, best, last, at, len(word))
-        ids, end = [], len(word)
-        while end:
+        ids, end = [], len(word) - 1
+        while end >= 0:
             length, _, piece = last[end]
-            ids += (piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
+            ids += (piece,) if piece >= 0 else [self.byte_ids[b] for b in reversed(word[end].encode())]
             end -= length
         ids.reverse()
         return array("i", ids)
@@ -106,9 +107,9 @@ class PieceCoder:
     def _cover(self, word: str, best: list[float], last: list, at: int, upto: int) -> None:
         """Let bytes stand for letters at which no piece ends."""
         for i in range(at, upto):
-            if last[i + 1] is None:
+            if last[i] is None:
                 cost = self.byte_score * len(word[i].encode())
-                best[i + 1], last[i + 1] = best[i] + cost, (1, cost, -1)
+                best[i], last[i] = best[i - 1] + cost, (1, cost, -1)
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids. Broken UTF-8 becomes U+FFFD."""
@@ -122,12 +123,21 @@ def word_pattern(pieces: list[str]) -> re.Pattern:
 
 
 def part_pattern(pieces: list[str]) -> re.Pattern:
-    """Like ``word_pattern``, but letters that only occur in pieces of their own, such as digits, are parts by themselves."""
+    """Like ``word_pattern``, but with smaller parts, which occur more often.
+
+    Characters that are only pieces of their own, such as digits, are parts by themselves. If no piece
+    goes on with a mark behind a letter, a part ends with its letters.
+    """
     words = word_pattern(pieces)
-    if words.match("a") or not pieces:
+    joined = {c for piece in pieces if len(piece) > 1 for c in piece} - {SPACE}
+    letters, marks = ({c for c in joined if c.isalpha() == kind} for kind in (True, False))
+    if words.match("a") or not letters or not marks:
         return words
-    joined = re.escape("".join(sorted({letter for piece in pieces if len(piece) > 1 for letter in piece} - {SPACE})))
-    return re.compile(f"{SPACE}+[{joined}]*|[{joined}]+|[^{joined}{SPACE}]") if joined else words
+    one_of = lambda characters: f"[{re.escape(''.join(sorted(characters)))}]"
+    if any(a.isalpha() and not b.isalpha() for piece in pieces for a, b in zip(piece, piece[1:])):
+        return re.compile(f"{SPACE}+{one_of(joined)}*|{one_of(joined)}+|[^{SPACE}]")
+    letters, marks = one_of(letters), one_of(marks)
+    return re.compile(f"{SPACE}+{marks}*{letters}*|{marks}+{letters}*|{letters}+|[^{SPACE}]")
 
 
 def coder(model: bytes, scores: bytes) -> PieceCoder:
