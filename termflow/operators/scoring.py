@@ -18,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termflow.operators.terms import each_term, listed_terms, term_frequencies
+from termflow.operators.arrivals import count_arrivals, each_counted_term
+from termflow.operators.terms import term_frequencies
 from termflow.plans.cache import JobCache, keep
 from termflow.plans.running import DEFAULT_BUCKET_WIDTH, running_count, running_max
 
@@ -76,6 +77,7 @@ class Scored:
 
     records: DataFrame  # seq, key, document_count
     rows: DataFrame  # seq, key, term, term_count, tf, document_count, df, tf_idf
+    frequencies: DataFrame  # term, df: how many of these records hold the term
 
 
 def score_texts(
@@ -86,17 +88,16 @@ def score_texts(
 ) -> Scored:
     """Score valid (seq, key, text) records by TF-IDF as of arrival.
 
-    ``prior`` carries the state of records scored earlier (all with lower seq). The
-    record list and its ranks come from a projection of ``texts`` without the text, so
-    only the scoring branch tokenizes; pass a persisted ``texts`` when it is costly to
-    recompute. With ``cache``, windowed rows read by two passes are persisted.
+    ``prior`` carries the state of records scored earlier (all with lower seq). The texts are
+    read twice; pass a persisted ``texts`` when it is costly to recompute. With ``cache``,
+    small tables that several passes read are persisted.
     """
-    records = texts.select("seq", "key")
-    ranks = keep(cache, document_ranks(records, width, prior.document_count if prior else 0, cache))
-    stamped = term_frequencies(each_term(attach_document_count(listed_terms(texts), ranks)))
-    with_df = running_document_frequency(stamped, width, prior.frequencies if prior else None, cache)
-    rows = tf_idf(with_df).select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
-    return Scored(records=ranks.select("seq", "key", "document_count"), rows=rows)
+    before, frequencies = (prior.document_count, prior.frequencies) if prior else (0, None)
+    ranks = keep(cache, document_ranks(texts.select("seq", "key"), width, before, cache))
+    counted, totals = count_arrivals(texts.select("seq", "key", "text"), ranks, width, before, frequencies, cache)
+    rows = tf_idf(term_frequencies(each_counted_term(counted)))
+    rows = rows.select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
+    return Scored(ranks.select("seq", "key", "document_count"), rows, totals)
 
 
 def distinct_records(term_frequency_records: DataFrame) -> DataFrame:
@@ -114,8 +115,8 @@ def guard_document_count(
 ) -> DataFrame:
     """Repair stale document counts on distinct term-frequency records.
 
-    df = records of the same term up to this one; guarded = greatest of the record's
-    document_count, df and the guarded value of the previous record of its
+    df = records of the same term up to this one, unless ``records`` already has it; guarded =
+    greatest of the record's document_count, df and the guarded value of the previous record of its
     log_partition in log_offset order. Returns seq, term, document, tf,
     document_count, df, guarded, log_partition, log_offset. With ``peers``, records
     sharing a log_offset are guarded together.
@@ -128,19 +129,19 @@ def guard_document_count(
         "document_count",
         "log_partition",
         "log_offset",
+        *(["df"] if "df" in records.columns else []),
     )
-    with_df = running_count(rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache)
-    floor = with_df.withColumn("_floor", F.greatest(F.col("document_count"), F.col("df")))
+    if "df" not in records.columns:
+        rows = running_count(rows, ["term"], "seq", "df", width, initial=frequencies_before, cache=cache)
+    floor = F.greatest(F.col("document_count"), F.col("df")).alias("_floor")
+    place = ["log_partition", "log_offset"]
+    if peers:
+        # Peers share their guarded value, so one row for each place in the log is enough to find it.
+        floors = rows.select(*place, floor).groupBy(*place).agg(F.max("_floor").alias("_floor"))
+        upto = running_max(floors, ["log_partition"], "log_offset", "_floor", "guarded", width, initial=guard_before, cache=cache)
+        return rows.join(upto.select(*place, "guarded").hint("shuffle_hash"), place)
     guarded = running_max(
-        floor,
-        ["log_partition"],
-        "log_offset",
-        "_floor",
-        "guarded",
-        width,
-        initial=guard_before,
-        cache=cache,
-        peers=peers,
+        rows.select("*", floor), ["log_partition"], "log_offset", "_floor", "guarded", width, initial=guard_before, cache=cache
     )
     return guarded.drop("_floor")
 

@@ -101,7 +101,7 @@ class StreamScorer:
                 batch_id,
             )
             out["document-counts"].write(scored.records.select("seq", "document_count"), batch_id)
-            state.frequencies.record(rows.groupBy("term").agg(F.count(F.lit(1)).alias("df")), batch_id)
+            state.frequencies.record(scored.frequencies, batch_id)
             batch_best = rows.groupBy("key").agg(tt.best().alias("best"))
             earlier = state.best_terms.before(batch_id)
             if earlier is not None:

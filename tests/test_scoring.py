@@ -144,3 +144,25 @@ def test_changelog_never_lowers_best(spark):
             assert (r.tf_idf, r.term) >= last[r.key]
         last[r.key] = (r.tf_idf, r.term)
     assert last == best
+
+
+def test_rows_of_terms_are_not_shuffled(spark):
+    rows = [(i, f"k{i % 3}", f"common rare{i}") for i in range(20)]
+    with JobCache() as cache:
+        scored = sc.score_texts(texts(spark, rows), width=4, cache=cache).rows
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        # The plan reads from the last step to the first.
+        assert plan.index("Generate inline(") < plan.index("Exchange")
+        assert scored.count() == 40
+
+
+def test_long_runs_of_records_continue_between_batches(spark):
+    """Counts go on when a slice reaches Python in several batches."""
+    rows = [(i, "k", f"common rare{i % 7}" if i % 5 else "") for i in range(60)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got, counts = scores(spark, rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert counts == {i: i + 1 for i in range(60)}
+    assert got == pytest.approx(brute_force(rows), abs=1e-12)
