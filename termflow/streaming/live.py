@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from termflow.jobs.prepare import texts_for_scoring
 from termflow.operators import scoring as sc
 from termflow.operators import terms as tm
+from termflow.operators.arrivals import count_arrivals, each_counted_term
 from termflow.plans.cache import JobCache
 from termflow.plans.running import DEFAULT_BUCKET_WIDTH, running_max
 from termflow.streaming.scoring import documents_before
@@ -42,7 +43,7 @@ def found_counts(counts: DataFrame, sightings: DataFrame, width: int = DEFAULT_B
 
 def stamp_lagging_count(tf_rows: DataFrame, partitions: int) -> DataFrame:
     """Term-frequency records as the first stage emits them, from rows that have the count ``found``:
-    (seq, key = term, document, tf, document_count, log_partition, log_offset)."""
+    (seq, key = term, document, tf, document_count, log_partition, log_offset), and each term's exact ``df``."""
     return tf_rows.select(
         "seq",
         F.col("term").alias("key"),
@@ -51,6 +52,7 @@ def stamp_lagging_count(tf_rows: DataFrame, partitions: int) -> DataFrame:
         (F.col("found") + 1).cast("long").alias("document_count"),
         F.pmod(F.xxhash64("term"), F.lit(partitions)).cast("int").alias("log_partition"),
         F.col("seq").alias("log_offset"),
+        "df",
     )
 
 
@@ -84,22 +86,21 @@ class LiveScorer:
             )
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
             records = valid.select("seq", "key")
-            ranks = sc.document_ranks(records, self.width, n_before, cache)
+            ranks = cache.keep(sc.document_ranks(records, self.width, n_before, cache))
             counts.write(ranks.select("seq", "document_count"), batch_id)
-            listed = tm.listed_terms(valid)
             if self.sightings is None:
-                found = listed.withColumn("found", F.lit(n_before))
+                found = valid.withColumn("found", F.lit(n_before))
             else:
-                found = listed.join(self._found(records, counts), "seq", "left").fillna(0, ["found"])
-            stamped = cache.keep(stamp_lagging_count(tm.term_frequencies(tm.each_term(found)), self.partitions))
-            BatchTable(spark, f"{self.out}/term-frequencies").write(stamped.drop("log_offset"), batch_id)
-            guarded = cache.keep(
-                sc.guard_document_count(stamped, self.width, freqs.before(batch_id), guards.before(batch_id), cache, peers=True)
-            )
+                found = valid.join(self._found(records, counts), "seq", "left").fillna(0, ["found"])
+            counted, totals = count_arrivals(found, ranks, self.width, n_before, freqs.before(batch_id), cache)
+            rows = tm.term_frequencies(each_counted_term(counted))
+            stamped = cache.keep(stamp_lagging_count(rows, self.partitions))
+            BatchTable(spark, f"{self.out}/term-frequencies").write(stamped.drop("log_offset", "df"), batch_id)
+            guarded = sc.guard_document_count(stamped, self.width, guard_before=guards.before(batch_id), cache=cache, peers=True)
             BatchTable(spark, f"{self.out}/scores").write(sc.score_guarded(guarded), batch_id)
-            freqs.record(guarded.groupBy("term").agg(F.count(F.lit(1)).alias("df")), batch_id)
-            guards.record(guarded.groupBy("log_partition").agg(F.max("guarded").alias("guarded")), batch_id)
-
+            freqs.record(totals, batch_id)
+            largest = F.max(F.greatest("document_count", "df")).alias("guarded")
+            guards.record(stamped.groupBy("log_partition").agg(largest), batch_id)
 
     def _found(self, records: DataFrame, counts: BatchTable) -> DataFrame:
         """The counts that the batch's records found. Of the stored counts, only those from the first sighted one on are read."""
