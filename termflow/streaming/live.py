@@ -98,9 +98,10 @@ class LiveScorer:
             BatchTable(spark, f"{self.out}/term-frequencies").write(stamped.drop("log_offset", "df"), batch_id)
             guarded = sc.guard_document_count(stamped, self.width, guard_before=guards.before(batch_id), cache=cache, peers=True)
             BatchTable(spark, f"{self.out}/scores").write(sc.score_guarded(guarded), batch_id)
-            freqs.record(totals, batch_id)
             largest = F.max(F.greatest("document_count", "df")).alias("guarded")
             guards.record(stamped.groupBy("log_partition").agg(largest), batch_id)
+            # Last, because Spark drops cached rows once a table that they were made from is written.
+            freqs.record(totals, batch_id)
 
     def _found(self, records: DataFrame, counts: BatchTable) -> DataFrame:
         """The counts that the batch's records found. Of the stored counts, only those from the first sighted one on are read."""

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from termflow.operators import arrivals
 from termflow.streaming.live import LiveScorer
 
 
@@ -65,3 +66,22 @@ def test_live_scores_match_brute_force(spark, width, sightings):
         assert got[k][1] == want[k][1]
         assert got[k][0] == pytest.approx(want[k][0], abs=1e-12)
         assert got[k][0] >= 0
+
+
+@pytest.mark.parametrize("scorer", [LiveScorer])
+def test_each_batch_counts_its_terms_once(spark, monkeypatch, scorer):
+    counted = spark.sparkContext.accumulator(0)
+    count_slice = arrivals._count_slice
+
+    def watched(batches):
+        for counts in count_slice(batches):
+            counted.add(counts.num_rows)
+            yield counts
+
+    monkeypatch.setattr(arrivals, "_count_slice", watched)
+    out = tempfile.mkdtemp(prefix="termflow-live-")
+    body = scorer(f"{out}/out", f"{out}/state")
+    for batch in range(3):
+        rows = [(10 * batch + i, f"k{i}", f"foo bar{i}", "texts") for i in range(5)]
+        body(spark.createDataFrame(rows, "seq long, key string, text string, topic string"), batch)
+        assert counted.value == 5 * (batch + 1)
