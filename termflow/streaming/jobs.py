@@ -238,8 +238,9 @@ class GuardBatch:
                 sc.guard_document_count(records, self.width, freqs.before(batch_id), guards.before(batch_id), cache)
             )
             BatchTable(spark, self.out).write(sc.score_guarded(guarded), batch_id)
-            freqs.record(guarded.groupBy("term").agg(F.count(F.lit(1)).alias("df")), batch_id)
             guards.record(guarded.groupBy("log_partition").agg(F.max("guarded").alias("guarded")), batch_id)
+            # From the records, because Spark drops cached rows once a table that they were made from is written.
+            freqs.record(records.groupBy(F.col("key").alias("term")).agg(F.count(F.lit(1)).alias("df")), batch_id)
 
 
 def start_guarded_scoring(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, **kw) -> StreamingQuery:

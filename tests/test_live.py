@@ -8,6 +8,7 @@ import pytest
 
 from termflow.operators import arrivals
 from termflow.streaming.live import LiveScorer
+from termflow.streaming.scoring import StreamScorer
 
 
 def brute_force(batches, partitions_of, sightings=None):
@@ -68,7 +69,7 @@ def test_live_scores_match_brute_force(spark, width, sightings):
         assert got[k][0] >= 0
 
 
-@pytest.mark.parametrize("scorer", [LiveScorer])
+@pytest.mark.parametrize("scorer", [StreamScorer, LiveScorer])
 def test_each_batch_counts_its_terms_once(spark, monkeypatch, scorer):
     counted = spark.sparkContext.accumulator(0)
     count_slice = arrivals._count_slice
