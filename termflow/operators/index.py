@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert_by_seq(index: DataFrame, records: DataFrame) -> DataFrame:
+def upsert_by_seq(index: DataFrame, records: DataFrame, part: str | None = None) -> DataFrame:
     """Merge valid (key, document, seq) records into (doc_key, document, seq) entries.
 
     Per key the candidate with the greatest seq wins; an entry whose seq equals a
-    record's is kept. Entries without records stay; no key disappears.
+    record's is kept. Entries without records stay; no key disappears. ``part`` names a column of both
+    that depends on the key alone. The result then has it too, and is partitioned by it.
     """
-    old = index.select("doc_key", "document", "seq", F.lit(1).alias("_held"))
-    new = records.select(F.col("key").alias("doc_key"), "document", "seq", F.lit(0).alias("_held"))
+    parts = [part] if part else []
+    old = index.select(*parts, "doc_key", "document", "seq", F.lit(1).alias("_held"))
+    new = records.select(*parts, F.col("key").alias("doc_key"), "document", "seq", F.lit(0).alias("_held"))
     both = old.unionByName(new)
+    if part:
+        both = both.repartition(part)
     win = F.max_by(F.struct("document", "seq"), F.struct("seq", "_held"))
-    return both.groupBy("doc_key").agg(win.alias("_w")).select("doc_key", "_w.document", "_w.seq")
+    return both.groupBy(*parts, "doc_key").agg(win.alias("_w")).select(*parts, "doc_key", "_w.document", "_w.seq")
 
 
 def upsert_latest_record(index: DataFrame, records: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from termflow.plans.running import DEFAULT_BUCKET_WIDTH
 from termflow.sources.objects import ObjectStore
 from termflow.sources.records import union_inputs
 from termflow.sources.schemas import INDEX_ENTRIES
-from termflow.streaming.keyed import KeyedTable
+from termflow.streaming.keyed import PART, KeyedTable
 from termflow.streaming.scoring import StreamScorer
 from termflow.streaming.state import BatchTable, CarriedTotals
 
@@ -110,7 +110,7 @@ class IndexBatch:
             invalid = judged.filter(F.col("reason").isNotNull()).select("seq", "reason")
             BatchTable(batch.sparkSession, self.quarantine).write(invalid if bad is None else invalid.union(bad), batch_id)
             latest = ix.latest_per_key(judged.filter(F.col("reason").isNull()), "document").withColumnRenamed("key", "doc_key")
-            upsert = lambda held, new: ix.upsert_by_seq(held, new.withColumnRenamed("doc_key", "key"))
+            upsert = lambda held, new: ix.upsert_by_seq(held, new.withColumnRenamed("doc_key", "key"), PART)
             self.index.merge(cache.keep(latest), batch_id, upsert)
 
 

@@ -73,17 +73,24 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch_id: int, merged: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that the keys of ``rows`` fall into by ``merged(held rows, rows)``.
 
-        ``merged`` must keep all rows whose keys the new ones don't hold. ``rows`` is read twice.
+        ``merged`` must keep all rows whose keys the new ones don't hold. ``rows`` is read twice. Both frames also
+        have their ``PART``. Rows that ``merged`` deals by it and returns with it are not shuffled again.
         """
         touched = self._touched(rows)
-        self._write(merged(self.held(touched, batch_id), rows), batch_id)
+        placed = lambda frame: frame.withColumn(PART, self.part_of())
+        self._write(merged(placed(self.held(touched, batch_id)), placed(rows)), batch_id)
         for part in touched:
             self._superseded(part, batch_id)
 
+    def by_part(self, rows: DataFrame, version: int) -> DataFrame:
+        """The rows of a version as they are written, each part in one task."""
+        part = F.col(PART) if PART in rows.columns else self.part_of().alias(PART)
+        return rows.select(*self.schema.fieldNames(), part, F.lit(version).cast("long").alias(VERSION)).repartition(PART)
+
     def _write(self, rows: DataFrame, version: int) -> None:
-        placed = rows.select(*self.schema.fieldNames(), self.part_of().alias(PART), F.lit(version).cast("long").alias(VERSION))
-        writer = placed.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PART, VERSION).parquet(self.path)
+        writer = self.by_part(rows, version).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Every batch writes its parts anew, so they are packed more tightly than by default.
+        writer.option("compression", "zstd").partitionBy(PART, VERSION).parquet(self.path)
 
     def _superseded(self, part: int, batch_id: int) -> None:
         """Remove versions of this run that not even a repeat of this batch would read."""

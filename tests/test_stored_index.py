@@ -8,6 +8,7 @@ from termflow.plans.scratch import new_run_dir
 from termflow.sources.objects import ObjectStore
 from termflow.sources.schemas import OFFLOADED_VALUE
 from termflow.streaming.jobs import IndexBatch, LoadAndIndexBatch, index_table
+from termflow.streaming.keyed import KeyedTable
 
 ENTRIES = "doc_key string, document struct<text string>, seq long"
 
@@ -44,6 +45,26 @@ def test_batches_rewrite_only_the_parts_that_they_touch(spark):
     assert reasons == {102: "null key", 103: "null document"}
 
 
+def test_a_batch_shuffles_the_stored_entries_once(spark, monkeypatch):
+    run = new_run_dir(spark, "stored-index")
+    index = index_table(spark, f"{run}/index", spark.createDataFrame([("a", ("old",), 1), ("b", ("old",), 1)], ENTRIES), parts=4)
+    plans = []
+    by_part = KeyedTable.by_part
+
+    def seen(table, rows, version):
+        placed = by_part(table, rows, version)
+        plans.append(placed._jdf.queryExecution().executedPlan().toString())
+        return placed
+
+    monkeypatch.setattr(KeyedTable, "by_part", seen)
+    record = spark.createDataFrame([(2, "a", "d", ("new",))], "seq long, key string, topic string, document struct<text string>")
+    IndexBatch(index, f"{run}/quarantine")(record, 0)
+    assert entries(index) == {"a": "new", "b": "old"}
+    # What lies below the scan of cached records is no part of the merge.
+    merge = plans[0].split("InMemoryRelation")[0]
+    assert merge.count("Exchange ") == 1
+
+
 def test_documents_are_loaded_stored_and_indexed(spark):
     run = new_run_dir(spark, "load-and-index")
     texts = {"a": "short", "b": "long é " * 2000, "c": ""}
