@@ -46,20 +46,24 @@ def score_records(
     store: ObjectStore | None = None,
     width: int = DEFAULT_BUCKET_WIDTH,
     format: str = "parquet",
+    carry: tuple[str, ...] = (),
 ) -> ScoringOutputs:
-    """Score a record topic and write all outputs of the scorer."""
+    """Score a record topic and write all outputs of the scorer.
+
+    ``carry`` names other columns of the records to write with each score.
+    """
     outputs = ScoringOutputs.under(out)
     with JobCache() as cache:
-        prepared = texts_for_scoring(records, as_document, offloaded, store)
+        prepared = texts_for_scoring(records, as_document, offloaded, store, carry)
         if offloaded:
             prepared = cache.keep(prepared)
         prepared.filter(F.col("reason").isNotNull()).select("seq", "topic", "reason").write.format(format).mode(
             "overwrite"
         ).save(outputs.quarantine)
-        valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
+        valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", *carry, "text")
         scored = sc.score_texts(valid, width, cache=cache)
         rows = cache.keep(scored.rows)
-        rows.select("seq", "key", "term", "tf_idf").write.format(format).mode("overwrite").save(outputs.scores)
+        rows.select("seq", "key", *carry, "term", "tf_idf").write.format(format).mode("overwrite").save(outputs.scores)
         rows.select(
             "seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"
         ).write.format(format).mode("overwrite").save(outputs.term_frequencies)
@@ -273,12 +277,11 @@ def important_terms_by_topic(records: DataFrame, scores: DataFrame, k: int = 10)
     """The ``k`` most important terms of each topic: ``topic, place, term, importance, n_records``.
 
     A term's importance is the mean of its tf_idf over the topic's ``records``, where records
-    without it count as 0. Ties go to the greatest term.
+    without it count as 0. Ties go to the greatest term. Both tables have a ``topic``, so the
+    scores are summed where they lie instead of being joined with their records.
     """
     sizes = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_size"))
-    sums = scores.join(records.select("seq", "topic"), "seq").groupBy("topic", "term").agg(
-        F.sum("tf_idf").alias("_sum"), F.count(F.lit(1)).alias("n_records")
-    )
+    sums = scores.groupBy("topic", "term").agg(F.sum("tf_idf").alias("_sum"), F.count(F.lit(1)).alias("n_records"))
     means = sums.join(sizes, "topic").withColumn("importance", F.round(F.col("_sum") / F.col("_size"), 9))
     # A first cut per slice of a topic's terms keeps any one task small.
     best = F.col("importance").desc(), F.col("term").desc()
@@ -290,6 +293,6 @@ def important_terms_by_topic(records: DataFrame, scores: DataFrame, k: int = 10)
 
 def top_terms_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most important terms of each text topic, all topics scored as one input."""
-    outs = _run_scoring(spark, read_table(spark, tables_dir, "text_records"), "top_terms_by_source")
-    records = valid_texts(read_table(spark, tables_dir, "text_records")).select("seq", "topic")
+    outs = _run_scoring(spark, read_table(spark, tables_dir, "text_records"), "top_terms_by_source", carry=("topic",))
+    records = valid_texts(read_table(spark, tables_dir, "text_records")).select("topic")
     return important_terms_by_topic(records, spark.read.parquet(outs.scores))

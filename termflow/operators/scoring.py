@@ -76,7 +76,7 @@ class Scored:
     """The record list with running counts, and one row per record and distinct term."""
 
     records: DataFrame  # seq, key, document_count
-    rows: DataFrame  # seq, key, term, term_count, tf, document_count, df, tf_idf
+    rows: DataFrame  # seq, key, other columns of the texts, term, term_count, tf, document_count, df, tf_idf
     frequencies: DataFrame  # term, df: how many of these records hold the term
 
 
@@ -90,13 +90,14 @@ def score_texts(
 
     ``prior`` carries the state of records scored earlier (all with lower seq). The texts are
     read twice; pass a persisted ``texts`` when it is costly to recompute. With ``cache``,
-    small tables that several passes read are persisted.
+    small tables that several passes read are persisted. Other columns of ``texts`` stay with each score.
     """
     before, frequencies = (prior.document_count, prior.frequencies) if prior else (0, None)
     ranks = keep(cache, document_ranks(texts.select("seq", "key"), width, before, cache))
-    counted, totals = count_arrivals(texts.select("seq", "key", "text"), ranks, width, before, frequencies, cache)
+    kept = ["seq", "key", *(c for c in texts.columns if c not in ("seq", "key", "text"))]
+    counted, totals = count_arrivals(texts.select(*kept, "text"), ranks, width, before, frequencies, cache)
     rows = tf_idf(term_frequencies(each_counted_term(counted)))
-    rows = rows.select("seq", "key", "term", "term_count", "tf", "document_count", "df", "tf_idf")
+    rows = rows.select(*kept, "term", "term_count", "tf", "document_count", "df", "tf_idf")
     return Scored(ranks.select("seq", "key", "document_count"), rows, totals)
 
 

@@ -3,9 +3,11 @@
 import math
 
 import pytest
+from termflow.jobs.scoring import top_terms_by_source
 from termflow.operators import scoring as sc
 from termflow.operators import top_terms as tt
 from termflow.plans.cache import JobCache
+from termflow.plans.scratch import new_run_dir
 
 THREE = [(1, "1", "foo bar"), (2, "2", "baz baz qux"), (3, "3", "foo foo foo bar bar quux")]
 EXPECTED = {
@@ -166,3 +168,18 @@ def test_long_runs_of_records_continue_between_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert counts == {i: i + 1 for i in range(60)}
     assert got == pytest.approx(brute_force(rows), abs=1e-12)
+
+
+def test_terms_of_a_topic_are_summed_without_joining_scores_and_records(spark):
+    run = new_run_dir(spark, "topics")
+    rows = [(1, "k", "a", "foo bar"), (2, "k", "b", "baz"), (3, "l", "a", "qux"), (4, "l", "b", ""), (5, None, "b", "baz")]
+    spark.createDataFrame(rows, "seq long, key string, topic string, text string").write.parquet(f"{run}/text_records.parquet")
+    top = top_terms_by_source(spark, run)
+    assert "seq" not in top._jdf.queryExecution().executedPlan().toString()
+    got = {(r.topic, r.place): (r.term, r.importance, r.n_records) for r in top.collect()}
+    assert got == {
+        ("a", 1): ("qux", round(math.log(3) / 2, 9), 1),
+        ("a", 2): ("foo", 0.0, 1),
+        ("a", 3): ("bar", 0.0, 1),
+        ("b", 1): ("baz", round(math.log(2) / 2, 9), 1),
+    }
