@@ -65,7 +65,8 @@ class ArrivalLog:
 class UnnumberedScorer:
     """foreachBatch body that numbers text records and scores them as of arrival.
 
-    Outputs, one partition per batch: those of ``StreamScorer``, ``<out>/arrivals`` (each number's place
+    Outputs, one partition per batch: those of ``StreamScorer``, where each score also has its record's
+    place in the log, ``<out>/arrivals`` (each number's place
     in the log) and ``<out>/unnumbered`` (place and reason of records that can't be scored).
     """
 
@@ -73,7 +74,7 @@ class UnnumberedScorer:
         self.out = out
         self.state_dir = state_dir
         self.width = width
-        self.scorer = StreamScorer(out, f"{state_dir}/scores", width=width, **scorer_options)
+        self.scorer = StreamScorer(out, f"{state_dir}/scores", width=width, carry=tuple(PLACE), **scorer_options)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -96,8 +97,7 @@ def start_scoring_unnumbered(
 
 def scores_by_place(spark: SparkSession, out: str) -> DataFrame:
     """(arrival, topic, log_partition, log_offset, key, term, tf_idf) of all records scored so far."""
-    arrivals = spark.read.parquet(f"{out}/arrivals").select("seq", *PLACE)
-    return final_scores(spark, out).join(arrivals, "seq").select(F.col("seq").alias("arrival"), *PLACE, "key", "term", "tf_idf")
+    return final_scores(spark, out).select(F.col("seq").alias("arrival"), *PLACE, "key", "term", "tf_idf")
 
 
 def score_topics_without_seq(spark: SparkSession, tables_dir: str) -> DataFrame:

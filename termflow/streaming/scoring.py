@@ -59,7 +59,8 @@ class StreamScorer:
     Outputs (one partition per batch): ``<out>/scores``, ``<out>/term-frequencies``,
     ``<out>/document-counts`` and ``<out>/quarantine``. Under ``state_dir``: per-term
     document frequencies, and the best term of every key touched by a batch, which
-    is also the most-important-term changelog (``changelog``).
+    is also the most-important-term changelog (``changelog``). ``carry`` names other
+    columns of the records to write with each score.
     """
 
     def __init__(
@@ -71,9 +72,11 @@ class StreamScorer:
         store: ObjectStore | None = None,
         width: int = DEFAULT_BUCKET_WIDTH,
         compact_every: int = 16,
+        carry: tuple[str, ...] = (),
     ):
         self.out = out
         self.state_dir = state_dir
+        self.carry = carry
         self.as_document = as_document
         self.offloaded = offloaded
         self.store = store
@@ -89,13 +92,13 @@ class StreamScorer:
         out = self.tables(spark)
         state = ScoringState.at(spark, self.state_dir, self.compact_every)
         with JobCache() as cache:
-            prepared = cache.keep(texts_for_scoring(batch, self.as_document, self.offloaded, self.store))
+            prepared = cache.keep(texts_for_scoring(batch, self.as_document, self.offloaded, self.store, self.carry))
             out["quarantine"].write(prepared.filter(F.col("reason").isNotNull()).select("seq", "topic", "reason"), batch_id)
-            valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", "text")
+            valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", *self.carry, "text")
             prior = sc.Prior(documents_before(out["document-counts"], batch_id), state.frequencies.before(batch_id))
             scored = sc.score_texts(valid, self.width, prior=prior, cache=cache)
             rows = cache.keep(scored.rows)
-            out["scores"].write(rows.select("seq", "key", "term", "tf_idf"), batch_id)
+            out["scores"].write(rows.select("seq", "key", *self.carry, "term", "tf_idf"), batch_id)
             out["term-frequencies"].write(
                 rows.select("seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"),
                 batch_id,

@@ -72,3 +72,10 @@ def test_two_topics_are_scored_as_one_stream(spark):
         streams = [spark.readStream.schema(SCHEMA).parquet(f"{run}/{topic}") for topic in "ab"]
         start_scoring_unnumbered(streams, f"{run}/out", f"{run}/checkpoint").awaitTermination()
     assert scored(spark, f"{run}/out") == pytest.approx(expected(batches))
+
+
+def test_scores_have_their_place_without_a_shuffle(spark):
+    run = new_run_dir(spark, "arrival-places")
+    UnnumberedScorer(f"{run}/out", f"{run}/state")(spark.createDataFrame(made_up_records(5, 30), SCHEMA), 0)
+    plan = scores_by_place(spark, f"{run}/out")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
