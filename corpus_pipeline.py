@@ -46,7 +46,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of training sequences of 1024 tokens, and the documents in each."""
-    return sequences(saved(token_pieces(docs, vocabulary()), "packing"))
+    # Token ids take up most of this stage's disk, and zstd makes them smaller than Spark's default codec.
+    return sequences(saved(token_pieces(docs, vocabulary()), "packing", codec="zstd"))
 
 
 STAGES = [

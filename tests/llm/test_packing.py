@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from termflow.llm.packing import fullest_bins, pack, placed_pieces, sequences, token_pieces
+from termflow.llm.storage import saved
 from termflow.llm.tokens import Encoder, vocabulary
 
 
@@ -85,3 +86,9 @@ def test_bins_hold_all_lengths_and_are_no_more_than_by_best_fit(seed):
     assert sorted(x for times, own in bins for x in own * times) == sorted(lengths)
     assert all(sum(own) <= 30 for _, own in bins)
     assert sum(times for times, _ in bins) <= best_fit_decreasing(lengths, 30)
+
+
+def test_stored_tables_take_another_codec(spark):
+    stored = saved(spark.range(3), "codec", codec="zstd")
+    assert all(file.endswith(".zstd.parquet") for file in stored.inputFiles())
+    assert sorted(r.id for r in stored.collect()) == [0, 1, 2]
