@@ -257,9 +257,8 @@ def _scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the shared documents table, stored so that its texts are tokenized once."""
     run = new_run_dir(spark, "scored_documents")
     valid = _shared_documents(spark, tables_dir).filter(F.col("text").isNotNull()).select("seq", "key", "text")
-    with JobCache() as cache:
-        rows = sc.score_texts(valid, cache=cache).rows
-        rows.select("seq", "key", "term", "tf_idf").write.parquet(f"{run}/scores")
+    # Nothing is persisted, as the scores are read once.
+    sc.score_texts(valid).rows.select("seq", "key", "term", "tf_idf").write.parquet(f"{run}/scores")
     return spark.read.parquet(f"{run}/scores")
 
 

@@ -2,8 +2,8 @@
 
 Records are cut into slices of consecutive ``seq``. First, each slice tells how many of its records
 hold each term; a term's sum over earlier slices is where its count starts in a slice. Then each
-slice is read in order and counts on from there. So only texts and one row per slice and term are
-shuffled, never a row per record and term, and a frequent term is spread over all slices.
+slice is read in order and counts on from there. The first pass counts where the texts lie and shuffles
+its sums only, so texts are shuffled once, and a frequent term is spread over all slices.
 """
 
 from __future__ import annotations
@@ -42,9 +42,8 @@ def _slice(ends: list[int]) -> Column:
 
 def frequencies_by_slice(texts: DataFrame, ends: list[int]) -> DataFrame:
     """(slice, term, n): how many of a slice's records hold the term; the null term stands for all records."""
-    sliced = texts.select(_slice(ends).alias("slice"), "text").repartitionById(len(ends) + 1, "slice")
     held = F.array_append(F.array_distinct(extract_terms("text")), F.lit(None).cast("string"))
-    return sliced.select("slice", F.explode(held).alias("term")).groupBy("slice", "term").agg(F.count(F.lit(1)).alias("n"))
+    return texts.select(_slice(ends).alias("slice"), "text").select("slice", F.explode(held).alias("term")).groupBy("slice", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _earlier(by_slice: DataFrame, documents: int, frequencies: DataFrame | None) -> DataFrame:

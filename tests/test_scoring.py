@@ -4,6 +4,7 @@ import math
 
 import pytest
 from termflow.jobs.scoring import top_terms_by_source
+from termflow.operators.arrivals import frequencies_by_slice
 from termflow.operators import scoring as sc
 from termflow.operators import top_terms as tt
 from termflow.plans.cache import JobCache
@@ -158,6 +159,15 @@ def test_rows_of_terms_are_not_shuffled(spark):
         assert scored.count() == 40
 
 
+def test_terms_are_counted_before_anything_is_shuffled(spark):
+    by_slice = frequencies_by_slice(texts(spark, [(1, "a", "foo foo bar"), (2, "b", "foo"), (3, "a", "foo")]), [2])
+    plan = by_slice._jdf.queryExecution().executedPlan().toString()
+    # The plan reads from the last step to the first.
+    assert plan.rindex("Exchange") < plan.index("Generate explode(")
+    got = {(r.slice, r.term): r.n for r in by_slice.collect()}
+    assert got == {(0, "foo"): 2, (0, "bar"): 1, (0, None): 2, (1, "foo"): 1, (1, None): 1}
+
+
 def test_long_runs_of_records_continue_between_batches(spark):
     """Counts go on when a slice reaches Python in several batches."""
     rows = [(i, "k", f"common rare{i % 7}" if i % 5 else "") for i in range(60)]
