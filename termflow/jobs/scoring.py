@@ -62,13 +62,14 @@ def score_records(
         ).save(outputs.quarantine)
         valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", *carry, "text")
         scored = sc.score_texts(valid, width, cache=cache)
-        rows = cache.keep(scored.rows)
+        rows = scored.rows
         rows.select("seq", "key", *carry, "term", "tf_idf").write.format(format).mode("overwrite").save(outputs.scores)
         rows.select(
             "seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"
         ).write.format(format).mode("overwrite").save(outputs.term_frequencies)
         scored.records.select("seq", "document_count").write.format(format).mode("overwrite").save(outputs.document_counts)
-        tt.most_important_term(rows).write.format(format).mode("overwrite").save(outputs.most_important_term)
+        top = tt.best_by_key(scored.best).select("key", "best.term", "best.tf_idf")
+        top.write.format(format).mode("overwrite").save(outputs.most_important_term)
     return outputs
 
 

@@ -71,12 +71,23 @@ def tf_idf(rows: DataFrame, n_col: str = "document_count") -> DataFrame:
     return rows.withColumn("tf_idf", F.col("tf") * F.log(F.col(n_col).cast("double") / F.col("df").cast("double")))
 
 
+def best_of_each_record(counted: DataFrame) -> DataFrame:
+    """(key, best): each record's best struct<tf_idf, term>, found among its ``terms`` without a row for each."""
+
+    def scored(t):
+        weight = F.log(F.col("document_count").cast("double") / t["df"].cast("double"))
+        return F.struct((t["term_count"] / F.col("largest") * weight).alias("tf_idf"), t["term"].alias("term"))
+
+    return counted.where(F.size("terms") > 0).select("key", F.array_max(F.transform("terms", scored)).alias("best"))
+
+
 @dataclass
 class Scored:
     """The record list with running counts, and one row per record and distinct term."""
 
     records: DataFrame  # seq, key, document_count
     rows: DataFrame  # seq, key, other columns of the texts, term, term_count, tf, document_count, df, tf_idf
+    best: DataFrame  # key, best struct<tf_idf, term>: one row for each record that has terms
     frequencies: DataFrame  # term, df: how many of these records hold the term
 
 
@@ -90,15 +101,16 @@ def score_texts(
 
     ``prior`` carries the state of records scored earlier (all with lower seq). The texts are
     read twice; pass a persisted ``texts`` when it is costly to recompute. With ``cache``,
-    small tables that several passes read are persisted. Other columns of ``texts`` stay with each score.
+    what several passes read is persisted, terms as one row per record. Other columns of ``texts`` stay with each score.
     """
     before, frequencies = (prior.document_count, prior.frequencies) if prior else (0, None)
     ranks = keep(cache, document_ranks(texts.select("seq", "key"), width, before, cache))
     kept = ["seq", "key", *(c for c in texts.columns if c not in ("seq", "key", "text"))]
     counted, totals = count_arrivals(texts.select(*kept, "text"), ranks, width, before, frequencies, cache)
+    counted = keep(cache, counted)
     rows = tf_idf(term_frequencies(each_counted_term(counted)))
     rows = rows.select(*kept, "term", "term_count", "tf", "document_count", "df", "tf_idf")
-    return Scored(ranks.select("seq", "key", "document_count"), rows, totals)
+    return Scored(counted.select("seq", "key", "document_count"), rows, best_of_each_record(counted), totals)
 
 
 def distinct_records(term_frequency_records: DataFrame) -> DataFrame:

@@ -20,6 +20,11 @@ def most_important_term(scores: DataFrame) -> DataFrame:
     return scores.groupBy("key").agg(best().alias("_b")).select("key", "_b.term", "_b.tf_idf")
 
 
+def best_by_key(records: DataFrame) -> DataFrame:
+    """(key, best): per key, the greatest ``best`` of its records."""
+    return records.groupBy("key").agg(F.max("best").alias("best"))
+
+
 def top_term_changelog(
     scores: DataFrame,
     width: int = DEFAULT_BUCKET_WIDTH,

@@ -97,14 +97,14 @@ class StreamScorer:
             valid = prepared.filter(F.col("reason").isNull()).select("seq", "key", *self.carry, "text")
             prior = sc.Prior(documents_before(out["document-counts"], batch_id), state.frequencies.before(batch_id))
             scored = sc.score_texts(valid, self.width, prior=prior, cache=cache)
-            rows = cache.keep(scored.rows)
+            rows = scored.rows
             out["scores"].write(rows.select("seq", "key", *self.carry, "term", "tf_idf"), batch_id)
             out["term-frequencies"].write(
                 rows.select("seq", F.col("term").alias("key"), F.col("key").alias("document"), "tf", "document_count"),
                 batch_id,
             )
             out["document-counts"].write(scored.records.select("seq", "document_count"), batch_id)
-            batch_best = rows.groupBy("key").agg(tt.best().alias("best"))
+            batch_best = tt.best_by_key(scored.best)
             earlier = state.best_terms.before(batch_id)
             if earlier is not None:
                 batch_best = batch_best.join(earlier.withColumnRenamed("best", "_prev"), "key", "left").select(

@@ -168,6 +168,16 @@ def test_terms_are_counted_before_anything_is_shuffled(spark):
     assert got == {(0, "foo"): 2, (0, "bar"): 1, (0, None): 2, (1, "foo"): 1, (1, None): 1}
 
 
+def test_best_terms_are_found_without_a_row_for_each_term(spark):
+    rows = [(1, "a", "x y"), (2, "b", "x z"), (3, "a", "x x z"), (4, "c", "..."), (5, "b", "w v")]
+    with JobCache() as cache:
+        scored = sc.score_texts(texts(spark, rows), cache=cache)
+        best = tt.best_by_key(scored.best).select("key", "best.term", "best.tf_idf")
+        assert sorted(best.collect()) == sorted(tt.most_important_term(scored.rows).collect())
+    plan = tt.best_by_key(sc.score_texts(texts(spark, rows)).best)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline(" not in plan
+
+
 def test_long_runs_of_records_continue_between_batches(spark):
     """Counts go on when a slice reaches Python in several batches."""
     rows = [(i, "k", f"common rare{i % 7}" if i % 5 else "") for i in range(60)]
